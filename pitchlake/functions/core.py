@@ -118,9 +118,36 @@ def parse_kickoff(c: Column | str) -> Column:
     return F.coalesce(dmy, iso)
 
 
+def balanced_sum(terms: list[Column]) -> Column:
+    """Sum of many columns as a balanced tree.
+
+    A left-deep chain of a hundred additions makes very deep generated code
+    that is slow to compile; a balanced tree has depth log2(n).
+    """
+    if not terms:
+        return F.lit(0)
+    while len(terms) > 1:
+        paired = [terms[i] + terms[i + 1] for i in range(0, len(terms) - 1, 2)]
+        if len(terms) % 2:
+            paired.append(terms[-1])
+        terms = paired
+    return terms[0]
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def count_non_null_sql(columns: list[str]) -> str:
+    """SQL text counting the non-null columns of a row.
+
+    Wide expressions are passed to Spark as one SQL string: building them
+    call by call from Python costs a round trip per node.
+    """
+    terms = [f"CAST({quoted(c)} IS NOT NULL AS INT)" for c in columns]
+    return " + ".join(terms) if terms else "0"
+
+
 def count_non_null(columns: list[str]) -> Column:
     """How many of the columns are not null in this row."""
-    total = F.lit(0)
-    for c in columns:
-        total = total + F.col(c).isNotNull().cast("int")
-    return total
+    return F.expr(count_non_null_sql(columns))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.functions.core import count_non_null, parse_kickoff, trimmed
+from pitchlake.functions.core import count_non_null_sql, parse_kickoff, quoted, trimmed
 from pitchlake.sources import tables
 
 
@@ -22,9 +22,10 @@ def one_row_per_match(rows: DataFrame) -> DataFrame:
     """Trim ids and keep the best row per id (see module docstring)."""
     columns = rows.columns
     rows = rows.withColumn("match_id", trimmed("match_id"))
-    ranked = F.struct(count_non_null(columns).alias("_filled"), *[F.col(c) for c in columns])
-    best = rows.groupBy("match_id").agg(F.max(ranked).alias("_best"))
-    return best.select(*[F.col("_best")[c].alias(c) for c in columns])
+    fields = ", ".join(quoted(c) for c in columns)
+    ranked = F.expr(f"max(struct({count_non_null_sql(columns)} AS _filled, {fields}))")
+    best = rows.groupBy("match_id").agg(ranked.alias("_best"))
+    return best.selectExpr(*[f"_best.{quoted(c)} AS {quoted(c)}" for c in columns])
 
 
 def matches(spark: SparkSession, tables_dir: str) -> DataFrame:
