@@ -81,7 +81,7 @@ _RESULT_UNION = "\n  UNION ALL ".join(
 # Reference SQL (DuckDB): every settled result-market bet.
 SETTLE_RESULT_BETS_SQL = f"""
 WITH m AS ({MATCHES_SQL}),
-b AS (SELECT *, CASE WHEN goals_1 > goals_2 THEN 1 WHEN goals_1 = goals_2 THEN 0
+b AS (SELECT * EXCLUDE (winner), CASE WHEN goals_1 > goals_2 THEN 1 WHEN goals_1 = goals_2 THEN 0
                      WHEN goals_1 < goals_2 THEN 2 END AS winner FROM m)
 SELECT match_id, season, league, market, odds, won,
        CASE WHEN won THEN round(odds - 1, 2) ELSE -1.0 END AS profit
