@@ -7,10 +7,13 @@ leaving the JVM:
 
 * both formations must parse as integers, else both sides get no ratings;
 * a missing goalkeeper line gives no ratings, an unparsable one 0.0;
-* a missing outfield line gives as many zeros as the formation expects,
-  otherwise its parsable values; a short line gets exactly one 0.0 at
-  position len // 2; a long line is kept whole;
+* a missing (or empty) outfield line gives as many zeros as the formation
+  expects, otherwise its parsable values; a short line gets exactly one 0.0
+  at position len // 2; a long line is kept whole;
 * the concatenation is cut or zero-padded to eleven slots.
+
+The expressions are SQL text, so a whole side is one expression for Spark to
+parse rather than hundreds of client calls.
 """
 
 from __future__ import annotations
@@ -22,41 +25,44 @@ SLOTS = 11
 OUTFIELD_LINES = 5
 
 
-def _missing(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == "")
+def _missing_sql(c: str) -> str:
+    return f"({c} IS NULL OR trim({c}) = '')"
 
 
-def formation_numbers(formation: Column) -> Column:
+def formation_sql(column: str) -> str:
     """'4 - 4 - 2' -> [4, 4, 2]; null if missing or any part is not an integer."""
-    parts = F.transform(F.split(formation, "-"), lambda x: F.trim(x).try_cast("int"))
-    return F.when(~_missing(formation) & ~F.exists(parts, lambda x: x.isNull()), parts)
+    parts = f"transform(split({column}, '-'), x -> try_cast(trim(x) AS INT))"
+    return f"CASE WHEN NOT {_missing_sql(column)} AND NOT exists({parts}, x -> x IS NULL) THEN {parts} END"
 
 
-def _line_values(raw: Column, expected: Column) -> Column:
-    parsed = F.filter(
-        F.transform(F.split(raw, "-"), lambda p: F.trim(p).try_cast("double")),
-        lambda v: v.isNotNull(),
-    )
-    short = F.size(parsed) < expected
-    padded = F.array_insert(parsed, F.floor(F.size(parsed) / 2).cast("int") + 1, F.lit(0.0))
-    return F.when(_missing(raw), F.array_repeat(F.lit(0.0), expected)).when(short, padded).otherwise(parsed)
-
-
-def raw_ratings(prefix: str, formation: Column) -> Column:
-    """The concatenated ratings of one side before cutting or padding.
-
-    `formation` is the parsed formation of this side; null when either
-    side's formation failed to parse.
-    """
-    keeper = F.col(f"{prefix}_line_0")
-    keeper_value = F.coalesce(F.trim(keeper).try_cast("double"), F.lit(0.0))
-    lines = F.array(*[F.col(f"{prefix}_line_{k}") for k in range(1, OUTFIELD_LINES + 1)])
-    outfield = F.flatten(F.transform(
-        formation, lambda n, i: _line_values(F.get(lines, i), n)))
-    return F.when(
-        formation.isNotNull() & ~_missing(keeper),
-        F.concat(F.array(keeper_value), outfield),
+def _both_ok_sql() -> str:
+    return f"({formation_sql('team_1_formation')}) IS NOT NULL AND ({formation_sql('team_2_formation')}) IS NOT NULL"
+
+
+def raw_ratings_sql(prefix: str) -> str:
+    """SQL for one side's concatenated ratings before cutting or padding."""
+    keeper = f"{prefix}_line_0"
+    lines = ", ".join(f"{prefix}_line_{k}" for k in range(1, OUTFIELD_LINES + 1))
+    parsed = "filter(transform(split(raw, '-'), p -> try_cast(trim(p) AS DOUBLE)), v -> v IS NOT NULL)"
+    line_values = (
+        f"CASE WHEN raw IS NULL OR trim(raw) = '' THEN array_repeat(CAST(0.0 AS DOUBLE), n) "
+        f"WHEN size({parsed}) < n THEN array_insert({parsed}, CAST(floor(size({parsed}) / 2) AS INT) + 1, "
+        f"CAST(0.0 AS DOUBLE)) ELSE {parsed} END"
     )
+    outfield = (f"flatten(transform({formation_sql(f'{prefix}_formation')}, "
+                f"(n, i) -> transform(array(get(array({lines}), i)), raw -> {line_values})[0]))")
+    keeper_value = f"coalesce(try_cast(trim({keeper}) AS DOUBLE), CAST(0.0 AS DOUBLE))"
+    return (f"CASE WHEN {_both_ok_sql()} AND NOT {_missing_sql(keeper)} "
+            f"THEN concat(array({keeper_value}), {outfield}) END")
+
+
+def eleven_slots_sql(raw: str) -> str:
+    return (f"CASE WHEN ({raw}) IS NOT NULL THEN "
+            f"slice(concat({raw}, array_repeat(CAST(0.0 AS DOUBLE), {SLOTS})), 1, {SLOTS}) END")
+
+
+def raw_ratings(prefix: str) -> Column:
+    return F.expr(raw_ratings_sql(prefix))
 
 
 def eleven_slots(raw: Column) -> Column:
@@ -64,8 +70,6 @@ def eleven_slots(raw: Column) -> Column:
     return F.when(raw.isNotNull(), F.slice(F.concat(raw, F.array_repeat(F.lit(0.0), SLOTS)), 1, SLOTS))
 
 
-def both_formations() -> tuple[Column, Column]:
-    f1 = formation_numbers(F.col("team_1_formation"))
-    f2 = formation_numbers(F.col("team_2_formation"))
-    ok = f1.isNotNull() & f2.isNotNull()
-    return F.when(ok, f1), F.when(ok, f2)
+def side_slots(prefix: str) -> Column:
+    """Eleven rating slots of one side ('team_1' or 'team_2'), or null."""
+    return F.expr(eleven_slots_sql(raw_ratings_sql(prefix)))

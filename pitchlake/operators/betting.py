@@ -217,7 +217,7 @@ def best_odds_band(bets: DataFrame, fraction: float = 0.2, range_min: float | No
         bets = bets.filter(F.col("odds") >= range_min)
     if range_max is not None:
         bets = bets.filter(F.col("odds") <= range_max)
-    positioned = _positions(bets).cache()
+    positioned = _positions(bets)
     widths = positioned.groupBy("market").agg(F.count(F.lit(1)).alias("bets")).withColumn(
         "width", F.floor(F.col("bets") * F.lit(fraction)).cast("int")
     ).filter(F.col("width") >= 2)

@@ -141,21 +141,20 @@ FROM p
 
 def with_raw_ratings(matches_df: DataFrame) -> DataFrame:
     """Add raw_1/raw_2: each side's concatenated ratings before padding."""
-    f1, f2 = L.both_formations()
-    return matches_df.withColumns({
-        "raw_1": L.raw_ratings("team_1", f1),
-        "raw_2": L.raw_ratings("team_2", f2),
-    })
+    return matches_df.withColumns({"raw_1": L.raw_ratings("team_1"), "raw_2": L.raw_ratings("team_2")})
 
 
-def expand_lineups(matches_df: DataFrame) -> DataFrame:
-    """Two rows per match: (match_id, side, ratings) with eleven slots or null."""
-    raw = with_raw_ratings(matches_df)
+def expand_lineups(matches_df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Two rows per match: (match_id, side, ratings) with eleven slots or null.
+
+    `keep` carries more match columns along, so callers that need them do
+    not join the result back to the match table.
+    """
     sides = F.array(
-        F.struct(F.lit(1).alias("side"), L.eleven_slots(F.col("raw_1")).alias("ratings")),
-        F.struct(F.lit(2).alias("side"), L.eleven_slots(F.col("raw_2")).alias("ratings")),
+        F.struct(F.lit(1).alias("side"), L.side_slots("team_1").alias("ratings")),
+        F.struct(F.lit(2).alias("side"), L.side_slots("team_2").alias("ratings")),
     )
-    return raw.select("match_id", F.inline(sides))
+    return matches_df.select("match_id", *(keep or []), F.inline(sides))
 
 
 def expand_lineups_job(spark: SparkSession, tables_dir: str) -> DataFrame:

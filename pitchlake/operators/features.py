@@ -44,11 +44,7 @@ def team_match_view(loaded: DataFrame, with_ratings: bool = False) -> DataFrame:
     """
     extra = []
     if with_ratings:
-        f1, f2 = L.both_formations()
-        loaded = loaded.withColumns({
-            "r1": L.eleven_slots(L.raw_ratings("team_1", f1)),
-            "r2": L.eleven_slots(L.raw_ratings("team_2", f2)),
-        })
+        loaded = loaded.withColumns({"r1": L.side_slots("team_1"), "r2": L.side_slots("team_2")})
     sides = []
     for side, own, other in ((1, "1", "2"), (2, "2", "1")):
         fields = [

@@ -173,13 +173,13 @@ def side_ratings(matches_df: DataFrame) -> DataFrame:
 
     Null ratings become eleven null slots so every fill works slot by slot.
     """
-    expanded = cleaning.expand_lineups(matches_df)
-    keys = matches_df.select(
-        "match_id", "season", "goals_1", "goals_2", "team_1", "team_2",
-        outcome("goals_1", "goals_2").alias("winner"))
-    joined = expanded.join(keys, "match_id")
+    keys = [F.col(c) for c in ("season", "goals_1", "goals_2", "team_1", "team_2")]
+    expanded = cleaning.expand_lineups(
+        matches_df.select("match_id", *keys, outcome("goals_1", "goals_2").alias("winner"),
+                          *[c for c in matches_df.columns if "_line_" in c or c.endswith("_formation")]),
+        keep=["season", "goals_1", "goals_2", "team_1", "team_2", "winner"])
     empty = F.array_repeat(F.lit(None).cast("double"), SLOTS)
-    return joined.select(
+    return expanded.select(
         "match_id", "side", "season",
         F.when(F.col("side") == 1, F.col("team_1")).otherwise(F.col("team_2")).alias("team"),
         "winner", "goals_1", "goals_2",

@@ -115,7 +115,7 @@ def missing_ratings_by_league(matches_df: DataFrame) -> DataFrame:
     Only the distinct (side, slot, league) triples meet in the final
     aggregation, so the league lists stay as short as the league count.
     """
-    expanded = cleaning.expand_lineups(matches_df).join(matches_df.select("match_id", "league"), "match_id")
+    expanded = cleaning.expand_lineups(matches_df, keep=["league"])
     empty = F.array_repeat(F.lit(None).cast("double"), SLOTS)
     slots = expanded.select(
         "side", "league",
