@@ -202,3 +202,27 @@ def select_model_columns(clean: DataFrame) -> DataFrame:
         if f"team_{n}_formation" in kept.columns:
             renames[f"team_{n}_formation"] = f"formation_team_{n}"
     return kept.withColumnsRenamed(renames)
+
+
+def filter_matches(df: DataFrame, odds_column: str | None = None, odds_min: float | None = None,
+                   odds_max: float | None = None, league: str | None = None,
+                   excluded_leagues: DataFrame | None = None, match_id: str | None = None) -> DataFrame:
+    """The filters the analyses apply before betting or modelling.
+
+    Inclusive odds bounds on one price column, one league, an exclusion list
+    given as data (a DataFrame with a `league` column, applied as an anti
+    join that keeps matches whose league is null), and one id. All are plain
+    predicates or joins, so Spark pushes them into the scan or a broadcast
+    join as it sees fit.
+    """
+    if odds_column is not None and odds_min is not None:
+        df = df.filter(F.col(odds_column) >= odds_min)
+    if odds_column is not None and odds_max is not None:
+        df = df.filter(F.col(odds_column) <= odds_max)
+    if league is not None:
+        df = df.filter(F.col("league") == league)
+    if excluded_leagues is not None:
+        df = df.join(excluded_leagues.select("league").distinct(), "league", "left_anti")
+    if match_id is not None:
+        df = df.filter(F.col("match_id") == match_id)
+    return df

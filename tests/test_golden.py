@@ -200,3 +200,14 @@ def test_scoreline_fill_stays_near_mode_and_in_range(spark):
     rows = impute.fill_ratings_by_scoreline(impute.fill_ratings_by_result(impute.side_ratings(df)))
     filled = rows.filter((F.col("match_id") == "m0") & (F.col("side") == 1)).collect()[0]
     assert abs(filled.s0 - 9.9) <= 0.3 + 1e-9 and 0.0 <= filled.s0 <= 10.0
+
+
+def test_filter_matches_keeps_null_leagues_on_exclusion(spark):
+    df = match_frame(spark, [
+        dict(match_id="a", league="L1", bet_1=1.5), dict(match_id="b", league="L2", bet_1=2.5),
+        dict(match_id="c", league=None, bet_1=1.8), dict(match_id="d", league="L1", bet_1=3.5),
+    ])
+    excluded = spark.createDataFrame([("L2",)], "league string")
+    out = cleaning.filter_matches(df, "bet_1", 1.5, 3.0, excluded_leagues=excluded)
+    assert sorted(r.match_id for r in out.collect()) == ["a", "c"]
+    assert [r.match_id for r in cleaning.filter_matches(df, league="L1", match_id="d").collect()] == ["d"]
