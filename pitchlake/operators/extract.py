@@ -40,6 +40,12 @@ STAT_LABELS = {
 }
 
 
+def last_per_key(arr: Column, key: str) -> Column:
+    """Elements of `arr` whose `key` does not occur again later in the array:
+    the last element per key, in page order (a page holds a few dozen rows)."""
+    return F.filter(arr, lambda x, i: ~F.exists(F.slice(arr, i + 2, F.size(arr) + 1), lambda y: y[key] == x[key]))
+
+
 def latest_fetches(pages: DataFrame, tab: str | None = None) -> DataFrame:
     """(match_id, tab, fetch_id) of the current fetch of every match tab:
     the largest fetched_at, ties to the larger fetch_id."""
@@ -116,29 +122,31 @@ def extract_header_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stat_rows(pages: DataFrame) -> DataFrame:
-    """Every statistic row of every stats page: (fetch_id, match_id, pos, stat, home, away)."""
-    rows = pages.filter(F.col("tab") == "stats").select(
-        "fetch_id", "match_id", F.posexplode(H.split_after(F.col("html"), H.STAT_ROW)).alias("pos", "row"))
-    values = F.regexp_extract_all(F.col("row"), F.lit(H.STAT_VALUE), 1)
-    label = H.strip_tags(F.regexp_extract(F.col("row"), H.STAT_LABEL, 2))
+    """Every named statistic of every stats page, one row per statistic:
+    (fetch_id, match_id, stat, home, away); a repeated label keeps its last row."""
     mapping = F.create_map(*[F.lit(x) for kv in STAT_LABELS.items() for x in kv])
-    parsed = rows.select("fetch_id", "match_id", "pos", label.alias("label"), values.alias("v"))
-    n = F.size("v")
-    return parsed.filter(n.isin(2, 3)).select(
-        "fetch_id", "match_id", "pos",
-        F.try_element_at(mapping, F.col("label")).alias("stat"),
-        F.trim(F.col("v")[0]).alias("home"),
-        F.trim(F.when(n == 2, F.col("v")[1]).otherwise(F.col("v")[2])).alias("away"),
-    ).filter(F.col("stat").isNotNull())
+
+    def parse(row: Column) -> Column:
+        values = F.regexp_extract_all(row, F.lit(H.STAT_VALUE), 1)
+        n = F.size(values)
+        return F.struct(
+            F.try_element_at(mapping, H.strip_tags(F.regexp_extract(row, H.STAT_LABEL, 2))).alias("stat"),
+            F.trim(F.get(values, 0)).alias("home"),
+            F.trim(F.when(n == 2, F.get(values, 1)).otherwise(F.get(values, 2))).alias("away"),
+            n.isin(2, 3).alias("ok"))
+
+    parsed = F.transform(H.split_after(F.col("html"), H.STAT_ROW), parse)
+    named = F.filter(parsed, lambda x: x["ok"] & x["stat"].isNotNull())
+    return pages.filter(F.col("tab") == "stats").select(
+        "fetch_id", "match_id", F.inline(last_per_key(named, "stat"))).select(
+        "fetch_id", "match_id", "stat", "home", "away")
 
 
 def extract_stats(pages: DataFrame) -> DataFrame:
     """Home and away text values per named statistic from each match's
-    current stats page; a repeated label keeps its last row."""
-    current = _current(stat_rows(pages), pages, "stats")
-    return current.groupBy("match_id", "stat").agg(
-        F.max_by(F.struct("home", "away"), F.col("pos")).alias("v")).select(
-        "match_id", "stat", "v.home", "v.away")
+    current stats page; a repeated label keeps its last row. Map-only apart
+    from choosing the current fetch."""
+    return _current(stat_rows(pages), pages, "stats").select("match_id", "stat", "home", "away")
 
 
 def extract_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,24 +211,30 @@ def extract_line_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------- odds
 
 
-def odds_rows(pages: DataFrame, tab: str, bookmaker: str = BOOKMAKER) -> DataFrame:
-    """Table rows of the chosen bookmaker on `tab` pages, with their position."""
-    rows = pages.filter(F.col("tab") == tab).select(
-        "fetch_id", "match_id", F.posexplode(H.split_after(F.col("html"), H.ODDS_ROW)).alias("pos", "row"))
-    title = F.regexp_extract(F.col("row"), H.BOOKMAKER, 1)
-    return rows.filter(F.col("row").rlike(H.BOOKMAKER) & title.contains(bookmaker))
+def bookmaker_rows(html: Column, bookmaker: str = BOOKMAKER) -> Column:
+    """The page's table rows whose bookmaker title contains `bookmaker`, in order."""
+    rows = H.split_after(html, H.ODDS_ROW)
+    return F.filter(rows, lambda r: r.rlike(H.BOOKMAKER) & F.regexp_extract(r, H.BOOKMAKER, 1).contains(bookmaker))
 
 
 def _number(c: Column) -> Column:
     return F.trim(c).try_cast("double")
 
 
+def one_x_two_cells(html: Column, bookmaker: str = BOOKMAKER) -> Column:
+    """Cell texts of the last qualifying 1X2 row (at least three odds links), or null."""
+    cells = F.transform(bookmaker_rows(html, bookmaker),
+                        lambda r: F.regexp_extract_all(r, F.lit(H.ANY_ODD_LINK), 1))
+    ok = F.filter(cells, lambda c: F.size(c) >= 3)
+    return F.when(F.size(ok) > 0, F.element_at(ok, -1))
+
+
 def one_x_two_of(pages: DataFrame, bookmaker: str = BOOKMAKER) -> DataFrame:
-    cells = F.regexp_extract_all(F.col("row"), F.lit(H.ANY_ODD_LINK), 1)
-    rows = odds_rows(pages, "1x2", bookmaker).withColumn("c", cells).filter(F.size("c") >= 3)
-    best = rows.groupBy("fetch_id", "match_id").agg(F.max_by(F.col("c"), F.col("pos")).alias("c"))
-    return best.select("fetch_id", "match_id", _number(F.col("c")[0]).alias("bet_1"),
-                       _number(F.col("c")[1]).alias("bet_x"), _number(F.col("c")[2]).alias("bet_2"))
+    c = one_x_two_cells(F.col("html"), bookmaker)
+    return pages.filter(F.col("tab") == "1x2").select("fetch_id", "match_id", c.alias("c")).filter(
+        F.col("c").isNotNull()).select(
+        "fetch_id", "match_id", _number(F.col("c")[0]).alias("bet_1"),
+        _number(F.col("c")[1]).alias("bet_x"), _number(F.col("c")[2]).alias("bet_2"))
 
 
 def extract_1x2_odds(pages: DataFrame, bookmaker: str = BOOKMAKER) -> DataFrame:
@@ -234,17 +248,18 @@ def extract_1x2_odds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def double_chance_of(pages: DataFrame, bookmaker: str = BOOKMAKER) -> DataFrame:
-    cells = F.regexp_extract_all(F.col("row"), F.lit(H.ODD_CELL), 0)
-    rows = odds_rows(pages, "double_chance", bookmaker).withColumn("c", cells)
-    best = rows.groupBy("fetch_id", "match_id").agg(F.max_by(F.col("c"), F.col("pos")).alias("c"))
+    rows = bookmaker_rows(F.col("html"), bookmaker)
+    last = F.when(F.size(rows) > 0, F.regexp_extract_all(F.element_at(rows, -1), F.lit(H.ODD_CELL), 0))
+    picked = pages.filter(F.col("tab") == "double_chance").select("fetch_id", "match_id", last.alias("c")).filter(
+        F.col("c").isNotNull())
 
     def price(i: int) -> Column:
         cell = F.get(F.col("c"), i)
         text = F.regexp_extract(cell, ">([^<]*)<", 1)
         return F.when(cell.startswith("<a"), _number(text)).otherwise(F.lit(0.0))
 
-    return best.select("fetch_id", "match_id", price(0).alias("bet_1x"), price(1).alias("bet_12"),
-                       price(2).alias("bet_x2"))
+    return picked.select("fetch_id", "match_id", price(0).alias("bet_1x"), price(1).alias("bet_12"),
+                         price(2).alias("bet_x2"))
 
 
 def extract_double_chance_odds(pages: DataFrame, bookmaker: str = BOOKMAKER) -> DataFrame:
@@ -260,17 +275,17 @@ def extract_double_chance_odds_job(spark: SparkSession, tables_dir: str) -> Data
 def line_odds_of(pages: DataFrame, tab: str, bookmaker: str = BOOKMAKER) -> DataFrame:
     """Per fetch and line: the first two prices (-1 when absent); the last row
     of a repeated line wins."""
-    row = F.col("row")
-    line = F.trim(F.coalesce(H.first_text(row, H.LINE_VALUE_NEW), H.first_text(row, H.LINE_VALUE_OLD)))
-    prices = F.regexp_extract_all(row, F.lit(H.ODD_LINK), 1)
-    rows = odds_rows(pages, tab, bookmaker).select(
-        "fetch_id", "match_id", "pos", line.alias("line"),
-        F.coalesce(_number(F.get(prices, 0)), F.lit(-1.0)).alias("p1"),
-        F.coalesce(_number(F.get(prices, 1)), F.lit(-1.0)).alias("p2"),
-    ).filter(F.col("line").isNotNull())
-    return rows.groupBy("fetch_id", "match_id", "line").agg(
-        F.max_by(F.struct("p1", "p2"), F.col("pos")).alias("p")).select(
-        "fetch_id", "match_id", "line", "p.p1", "p.p2")
+
+    def parse(r: Column) -> Column:
+        line = F.trim(F.coalesce(H.first_text(r, H.LINE_VALUE_NEW), H.first_text(r, H.LINE_VALUE_OLD)))
+        prices = F.regexp_extract_all(r, F.lit(H.ODD_LINK), 1)
+        return F.struct(line.alias("line"),
+                        F.coalesce(_number(F.get(prices, 0)), F.lit(-1.0)).alias("p1"),
+                        F.coalesce(_number(F.get(prices, 1)), F.lit(-1.0)).alias("p2"))
+
+    parsed = F.filter(F.transform(bookmaker_rows(F.col("html"), bookmaker), parse), lambda x: x["line"].isNotNull())
+    return pages.filter(F.col("tab") == tab).select(
+        "fetch_id", "match_id", F.inline(last_per_key(parsed, "line"))).select("fetch_id", "match_id", "line", "p1", "p2")
 
 
 def extract_total_odds(pages: DataFrame, bookmaker: str = BOOKMAKER) -> DataFrame:

@@ -172,8 +172,12 @@ def form_rows(clean: DataFrame) -> DataFrame:
 
 
 def team_form_table(clean: DataFrame) -> DataFrame:
-    """Cleaned match rows plus the 45 form values per side as `<value>_team_N`."""
-    rows = form_rows(clean)
+    """Cleaned match rows plus the 45 form values per side as `<value>_team_N`.
+
+    The form rows feed both sides' columns, so they are checkpointed once
+    rather than computed twice.
+    """
+    rows = materialize(form_rows(clean))
     wide = []
     for side in (1, 2):
         wide.append(rows.filter(F.col("side") == side).select(
@@ -200,7 +204,7 @@ def model_table(clean: DataFrame) -> DataFrame:
     The previous match is a strict as-of lookup over all seasons and
     leagues; a team without history gets nulls and the row stays.
     """
-    rows = form_rows(clean)
+    rows = materialize(form_rows(clean))
     values = rows.select("match_id", "side", *FORM_VALUES)
     prev = features.previous_match_features(
         rows.select("match_id", "side", "team", "kickoff", "opponent"))

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from pitchlake.functions import html as H
 from pitchlake.functions.core import count_non_null_sql, outcome, quoted, trimmed
 from pitchlake.operators import extract, scrape
 from pitchlake.session import checkpoint_dir
@@ -179,25 +178,11 @@ STREAM_PENDING_MATCHES_SQL = scrape.PENDING_MATCHES_SQL
 # ----------------------------------------------------------------- 1x2 upsert
 
 
-def one_x_two_page(html: F.Column, bookmaker: str = extract.BOOKMAKER) -> F.Column:
-    """The chosen bookmaker's 1X2 prices of one page as an array, or null.
-
-    The page's rows are filtered to those whose bookmaker title contains the
-    name and that hold at least three odds links; the last one wins.
-    """
-    rows = H.split_after(html, H.ODDS_ROW)
-    cells = F.transform(rows, lambda r: F.struct(
-        F.regexp_extract(r, H.BOOKMAKER, 1).alias("title"), r.rlike(H.BOOKMAKER).alias("has_title"),
-        F.regexp_extract_all(r, F.lit(H.ANY_ODD_LINK), 1).alias("c")))
-    ok = F.filter(cells, lambda x: x["has_title"] & x["title"].contains(bookmaker) & (F.size(x["c"]) >= 3))
-    return F.when(F.size(ok) > 0, F.element_at(ok, -1)["c"])
-
-
 def stream_1x2_upsert(spark: SparkSession, pages: DataFrame, folder: str,
                       bookmaker: str = extract.BOOKMAKER) -> DataFrame:
     """Held 1X2 prices per match, replaced by every newer 1X2 fetch; a newer
     fetch without a qualifying row removes the match's prices."""
-    cells = one_x_two_page(F.col("html"), bookmaker)
+    cells = extract.one_x_two_cells(F.col("html"), bookmaker)
     fetched = pages.filter(F.col("tab") == "1x2").select(
         "match_id", "fetched_at", "fetch_id", cells.alias("c"))
     newest = fetched.groupBy("match_id").agg(F.max(F.struct("fetched_at", "fetch_id", "c")).alias("n"))
