@@ -1,7 +1,7 @@
 """The derived season tables: cleaned matches, team form, and the pre-match
 model table.
 
-Stage order follows the analysis this library rebuilds: league aliases and
+Stages run in a fixed order: league aliases and
 price sentinels first; possession (team mean, then the pair normalisation);
 statistics (team median, red cards 0); formations (team mode); rating slots
 (team and result mean, scoreline mode with noise, season median); odds
