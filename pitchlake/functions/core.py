@@ -65,17 +65,8 @@ def positive_or_null(c: Column | str) -> Column:
     return F.when(c > 0, c)
 
 
-def flat_stake_profit(won: Column, odds: Column) -> Column:
-    """Profit of a unit stake: round(odds - 1, 2) for a win, else -1.
-
-    The rounding is done on integer cents so that every engine agrees on it.
-    """
-    cents = F.round(odds * 100).cast("long")
-    return F.when(won, (cents - 100) / F.lit(100.0)).otherwise(F.lit(-1.0))
 
 
-def round_half_even_cents(x: Column) -> Column:
-    return F.bround(x, 2)
 
 
 def parse_percent(c: Column | str) -> Column:
@@ -118,20 +109,6 @@ def parse_kickoff(c: Column | str) -> Column:
     return F.coalesce(dmy, iso)
 
 
-def balanced_sum(terms: list[Column]) -> Column:
-    """Sum of many columns as a balanced tree.
-
-    A left-deep chain of a hundred additions makes very deep generated code
-    that is slow to compile; a balanced tree has depth log2(n).
-    """
-    if not terms:
-        return F.lit(0)
-    while len(terms) > 1:
-        paired = [terms[i] + terms[i + 1] for i in range(0, len(terms) - 1, 2)]
-        if len(terms) % 2:
-            paired.append(terms[-1])
-        terms = paired
-    return terms[0]
 
 
 def quoted(name: str) -> str:
@@ -147,7 +124,3 @@ def count_non_null_sql(columns: list[str]) -> str:
     terms = [f"CAST({quoted(c)} IS NOT NULL AS INT)" for c in columns]
     return " + ".join(terms) if terms else "0"
 
-
-def count_non_null(columns: list[str]) -> Column:
-    """How many of the columns are not null in this row."""
-    return F.expr(count_non_null_sql(columns))

@@ -65,11 +65,6 @@ def raw_ratings(prefix: str) -> Column:
     return F.expr(raw_ratings_sql(prefix))
 
 
-def eleven_slots(raw: Column) -> Column:
-    """Cut or zero-pad to exactly eleven slots; null stays null."""
-    return F.when(raw.isNotNull(), F.slice(F.concat(raw, F.array_repeat(F.lit(0.0), SLOTS)), 1, SLOTS))
-
-
 def side_slots(prefix: str) -> Column:
     """Eleven rating slots of one side ('team_1' or 'team_2'), or null."""
     return F.expr(eleven_slots_sql(raw_ratings_sql(prefix)))

@@ -21,7 +21,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.core import col, flat_stake_profit, outcome, positive_or_null
+from pitchlake.functions.core import outcome, positive_or_null
 from pitchlake.operators.matches import MATCHES_SQL, matches
 
 # Result markets: name, price column, winning result codes (1 home, 0 draw, 2 away).
@@ -528,6 +528,3 @@ FROM s GROUP BY season, market, side, line ORDER BY season, market, side, line
 # Reference SQL (DuckDB)
 LINE_PROFIT_SQL = _line_profit_sql()
 
-
-def settled_with(df: DataFrame, *columns: str) -> DataFrame:
-    return df.select(*[col(c) for c in columns])

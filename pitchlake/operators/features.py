@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions import lineups as L
 from pitchlake.functions.lineups import SLOTS
-from pitchlake.operators import cleaning
 from pitchlake.operators.matches import LOAD_MATCHES_SQL, accepted_matches
 from pitchlake.sources import tables
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.functions.core import blank_to_null, outcome, positive_or_null
+from pitchlake.functions.core import blank_to_null, outcome
 from pitchlake.functions.lineups import SLOTS
 from pitchlake.operators import cleaning
 from pitchlake.operators.matches import MATCHES_SQL, matches
