@@ -4,7 +4,8 @@
 group in one task. Here the rows are range-partitioned on (group, order)
 instead, so one group can span many tasks; each task numbers its own rows
 and adds the count of the group's rows in earlier tasks, taken from a table
-with one row per (task, group).
+with one row per (task, group). The tagged rows are checkpointed, so every
+branch that reads them sees the same row ids.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlake.session import checkpointed
+
 
 def positions(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Add `pos` (1-based, in `order` order within `keys`) and `group_size`.
@@ -20,8 +23,8 @@ def positions(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     deterministic and recomputation after a lost task gives the same result.
     """
     ordered = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    tagged = ordered.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
-        "_part", F.shiftright("_rid", 33))
+    tagged = checkpointed(ordered.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
+        "_part", F.shiftright("_rid", 33)))
     local = tagged.withColumn(
         "_lpos", F.row_number().over(Window.partitionBy("_part", *keys).orderBy("_rid")))
     sizes = tagged.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.core import outcome, positive_or_null
 from pitchlake.operators.matches import MATCHES_SQL, matches
+from pitchlake.session import checkpointed
 
 # Result markets: name, price column, winning result codes (1 home, 0 draw, 2 away).
 RESULT_MARKETS = [
@@ -182,8 +183,8 @@ def _positions(bets: DataFrame) -> DataFrame:
     keyed = bets.withColumn("cents", F.round(F.col("profit") * 100).cast("long"))
     ordered = keyed.repartitionByRange("market", "odds", "match_id").sortWithinPartitions(
         "market", "odds", "match_id")
-    tagged = ordered.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
-        "_part", F.shiftright("_rid", 33))
+    tagged = checkpointed(ordered.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
+        "_part", F.shiftright("_rid", 33)))
     running = Window.partitionBy("_part", "market").orderBy("_rid").rowsBetween(
         Window.unboundedPreceding, 0)
     local = tagged.withColumn("_lpos", F.count(F.lit(1)).over(running)).withColumn(
@@ -217,7 +218,7 @@ def best_odds_band(bets: DataFrame, fraction: float = 0.2, range_min: float | No
         bets = bets.filter(F.col("odds") >= range_min)
     if range_max is not None:
         bets = bets.filter(F.col("odds") <= range_max)
-    positioned = _positions(bets)
+    positioned = checkpointed(_positions(bets))
     widths = positioned.groupBy("market").agg(F.count(F.lit(1)).alias("bets")).withColumn(
         "width", F.floor(F.col("bets") * F.lit(fraction)).cast("int")
     ).filter(F.col("width") >= 2)

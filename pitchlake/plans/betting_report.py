@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 from pitchlake.operators import betting
 from pitchlake.operators.cleaning import alias_leagues
 from pitchlake.operators.matches import matches
-from pitchlake.session import checkpoint_dir
+from pitchlake.session import checkpointed
 
 
 def betting_report(matches_df: DataFrame, fraction: float = 0.2, min_votes: int = 2,
                    aliases: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """All report sections as DataFrames keyed by section name."""
     cleaned = alias_leagues(matches_df, aliases)
-    checkpoint_dir(cleaned.sparkSession)
-    bets = betting.settle_result_bets(cleaned).checkpoint(eager=True)
+    bets = checkpointed(betting.settle_result_bets(cleaned))
     bins = None
     for market, _, _ in betting.RESULT_MARKETS:
         part = betting.odds_bin_profit(bets, market=market).withColumn("market", F.lit(market))

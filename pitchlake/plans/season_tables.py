@@ -23,17 +23,12 @@ from pitchlake.functions.lineups import SLOTS
 from pitchlake.operators import cleaning, features, impute
 from pitchlake.operators.cleaning import MODEL_STATS
 from pitchlake.operators.matches import accepted_matches
-from pitchlake.session import checkpoint_dir
+from pitchlake.session import checkpoint_dir, checkpointed
 from pitchlake.sources import tables
 
 PLAYER_COLUMNS = [f"player_{k}" for k in range(SLOTS)]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint to the shared checkpoint folder (`spark.checkpoint.dir`)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
 
 def _slots_wide(rows: DataFrame) -> DataFrame:
     """Side rows with s0..s10 back to one row per match, player_k_team_N."""
@@ -87,11 +82,11 @@ def clean_match_table(loaded: DataFrame, aliases: dict[str, str] | None = None,
     """
     df = cleaning.null_invalid_odds(cleaning.alias_leagues(loaded, aliases))
     df = _team_side_fills(cleaning.possession_values(df))
-    base = materialize(cleaning.normalize_possession(df))
+    base = checkpointed(cleaning.normalize_possession(df))
     rows = impute.side_ratings(base)
     rows = impute.fill_ratings_by_result(rows)
     rows = impute.fill_ratings_by_scoreline(rows, seed)
-    rows = materialize(impute.fill_ratings_by_season_median(rows))
+    rows = checkpointed(impute.fill_ratings_by_season_median(rows))
     odds = impute.impute_odds_team_mean(impute.derive_single_odds(impute.derive_double_chance_odds(base)))
     return odds.join(_slots_wide(rows), "match_id", "left")
 
@@ -177,7 +172,7 @@ def team_form_table(clean: DataFrame) -> DataFrame:
     The form rows feed both sides' columns, so they are checkpointed once
     rather than computed twice.
     """
-    rows = materialize(form_rows(clean))
+    rows = checkpointed(form_rows(clean))
     wide = []
     for side in (1, 2):
         wide.append(rows.filter(F.col("side") == side).select(
@@ -189,7 +184,7 @@ def team_form_table(clean: DataFrame) -> DataFrame:
 
 
 def team_form_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = materialize(clean_match_table_job(spark, tables_dir))
+    clean = checkpointed(clean_match_table_job(spark, tables_dir))
     return team_form_table(clean)
 
 
@@ -204,7 +199,7 @@ def model_table(clean: DataFrame) -> DataFrame:
     The previous match is a strict as-of lookup over all seasons and
     leagues; a team without history gets nulls and the row stays.
     """
-    rows = materialize(form_rows(clean))
+    rows = checkpointed(form_rows(clean))
     values = rows.select("match_id", "side", *FORM_VALUES)
     prev = features.previous_match_features(
         rows.select("match_id", "side", "team", "kickoff", "opponent"))
@@ -225,5 +220,5 @@ def model_table(clean: DataFrame) -> DataFrame:
 
 
 def model_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = materialize(clean_match_table_job(spark, tables_dir))
+    clean = checkpointed(clean_match_table_job(spark, tables_dir))
     return model_table(clean)
