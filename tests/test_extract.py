@@ -174,3 +174,94 @@ def test_header(pages):
             tokens = comp[0].text().split(":")[-1].split("-")[-1].split() if comp else []
             complete = bool(comp) and any(t.isdigit() for t in tokens) and find(root, "div", "detailScore__wrapper")
             assert not complete or not find(root, "div", "duelParticipant__startTime")
+
+
+LABELS = extract.STAT_LABELS
+
+
+def stats(html):
+    out = {}
+    for row in find(Tree(html).root, "div", "wcl-row_OFViZ"):
+        values = [s.text().strip() for s in find(row, "strong",
+                                                testid={"wcl-scores-simpleText1", "wcl-scores-simpleText-01"})]
+        labels = [n for n in row.walk() if n.attrs.get("data-testid") == "wcl-statistics-category"]
+        label = labels[0].text().strip() if labels else ""
+        if label in LABELS and len(values) in (2, 3):
+            out[LABELS[label]] = (values[0], values[1] if len(values) == 2 else values[2])
+    return out
+
+
+def formations(html):
+    spans = [s.text().strip() for s in find(Tree(html).root, "span")
+             if {"wcl-overline_rOFfd", "wcl-scores-overline-02_n9EXm", "wcl-cell_LDXJM"} <= set(s.classes())]
+    if len(spans) < 2:
+        return None
+    import re
+    if re.fullmatch(r"\d+(\s*-\s*\d+)+", spans[1]):
+        return spans[0], spans[1]
+    return (spans[0], spans[2]) if len(spans) >= 3 else None
+
+
+def line_prices(html):
+    out = {}
+    for row in find(Tree(html).root, "div", "ui-table__row"):
+        links = find(row, "a", "prematchLink")
+        if not links or "Typerix" not in links[0].attrs.get("title", ""):
+            continue
+        new = find(row, "span", "wcl-oddsValue_Fc9sZ")
+        old = find(row, "span", "oddsCell__noOddsCell")
+        span = new[0] if new else (old[0] if old else None)
+        if span is None:
+            continue
+        prices = [num(a.text()) for a in find(row, "a", "oddsCell__odd")]
+        p1 = prices[0] if len(prices) > 0 and prices[0] is not None else -1.0
+        p2 = prices[1] if len(prices) > 1 and prices[1] is not None else -1.0
+        out[span.text().strip()] = (p1, p2)
+    return out
+
+
+def test_stats(pages):
+    df, rows = pages
+    want = {(m, k): v for m, p in latest(rows, "stats").items() for k, v in stats(p["html"]).items()}
+    got = {(r.match_id, r.stat): (r.home, r.away) for r in extract.extract_stats(df).collect()}
+    assert got == want
+
+
+def test_formations(pages):
+    df, rows = pages
+    want = {m: formations(p["html"]) for m, p in latest(rows, "lineups").items()}
+    want = {m: v for m, v in want.items() if v is not None}
+    got = {r.match_id: (r.formation_1, r.formation_2) for r in extract.extract_formations(df).collect()}
+    assert got == want
+
+
+def test_totals_and_handicap(pages):
+    df, rows = pages
+    for tab, job, cols in (("totals", extract.extract_total_odds, ("over", "under")),
+                           ("handicap", extract.extract_handicap_odds, ("odds_1", "odds_2"))):
+        want = {(m, line): v for m, p in latest(rows, tab).items() for line, v in line_prices(p["html"]).items()}
+        got = {(r.match_id, r.line): (r[cols[0]], r[cols[1]]) for r in job(df).collect()}
+        assert got == want, tab
+
+
+def test_review_queue(spark, pages):
+    from pitchlake.operators import scrape
+    df, rows = pages
+    entries = scrape.parse_error_log(tables.scrape_log(spark, data_dir("sf0.01"))).collect()
+    latest_entry = {}
+    for e in entries:
+        key = (e.logged_at, e.line_no, e.log_file)
+        if e.match_id not in latest_entry or key > latest_entry[e.match_id][0]:
+            latest_entry[e.match_id] = (key, e.url)
+    texts = {}
+    for p in rows:
+        comp = find(Tree(p["html"]).root, cls="tournamentHeader__country")
+        text = comp[0].text().strip() if comp else ""
+        if text:
+            key = (p["fetched_at"], p["fetch_id"])
+            if p["match_id"] not in texts or key > texts[p["match_id"]][0]:
+                texts[p["match_id"]] = (key, text)
+    want = {m: (u[1], texts[m][1]) for m, u in latest_entry.items() if m in texts}
+    got = {r.match_id: (r.url, r.competition) for r in scrape.review_queue(
+        scrape.parse_error_log(tables.scrape_log(spark, data_dir("sf0.01"))), df).collect()}
+    assert got == want
