@@ -122,25 +122,25 @@ def line_ratings(html):
     return out
 
 
-@pytest.fixture(scope="module")
-def pages(spark):
-    df = tables.match_pages(spark, data_dir("sf0.01"))
-    return df, [r.asDict() for r in df.collect()]
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def pages(spark, request):
+    df = tables.match_pages(spark, data_dir(request.param))
+    return df, [r.asDict() for r in df.collect()], request.param
 
 
 def test_1x2(spark, pages):
-    df, rows = pages
+    df, rows, scale = pages
     want = {m: one_x_two(p["html"]) for m, p in latest(rows, "1x2").items()}
     want = {m: v for m, v in want.items() if v is not None}
     got = {r.match_id: (r.bet_1, r.bet_x, r.bet_2) for r in extract.extract_1x2_odds(df).collect()}
     assert got == want
     streamed = {r.match_id: (r.bet_1, r.bet_x, r.bet_2)
-                for r in streams.stream_1x2_upsert_job(spark, data_dir("sf0.01")).collect()}
+                for r in streams.stream_1x2_upsert_job(spark, data_dir(scale)).collect()}
     assert streamed == want
 
 
 def test_double_chance(pages):
-    df, rows = pages
+    df, rows, scale = pages
     want = {m: double_chance(p["html"]) for m, p in latest(rows, "double_chance").items()}
     want = {m: v for m, v in want.items() if v is not None}
     got = {r.match_id: (r.bet_1x, r.bet_12, r.bet_x2) for r in extract.extract_double_chance_odds(df).collect()}
@@ -148,7 +148,7 @@ def test_double_chance(pages):
 
 
 def test_line_ratings(pages):
-    df, rows = pages
+    df, rows, scale = pages
     want = {}
     for m, p in latest(rows, "lineups").items():
         for (side, line), text in line_ratings(p["html"]).items():
@@ -158,7 +158,7 @@ def test_line_ratings(pages):
 
 
 def test_header(pages):
-    df, rows = pages
+    df, rows, scale = pages
     got = {r.fetch_id: r for r in extract.extract_header(df).collect()}
     for p in rows:
         root = Tree(p["html"]).root
@@ -221,14 +221,14 @@ def line_prices(html):
 
 
 def test_stats(pages):
-    df, rows = pages
+    df, rows, scale = pages
     want = {(m, k): v for m, p in latest(rows, "stats").items() for k, v in stats(p["html"]).items()}
     got = {(r.match_id, r.stat): (r.home, r.away) for r in extract.extract_stats(df).collect()}
     assert got == want
 
 
 def test_formations(pages):
-    df, rows = pages
+    df, rows, scale = pages
     want = {m: formations(p["html"]) for m, p in latest(rows, "lineups").items()}
     want = {m: v for m, v in want.items() if v is not None}
     got = {r.match_id: (r.formation_1, r.formation_2) for r in extract.extract_formations(df).collect()}
@@ -236,7 +236,7 @@ def test_formations(pages):
 
 
 def test_totals_and_handicap(pages):
-    df, rows = pages
+    df, rows, scale = pages
     for tab, job, cols in (("totals", extract.extract_total_odds, ("over", "under")),
                            ("handicap", extract.extract_handicap_odds, ("odds_1", "odds_2"))):
         want = {(m, line): v for m, p in latest(rows, tab).items() for line, v in line_prices(p["html"]).items()}
@@ -246,8 +246,8 @@ def test_totals_and_handicap(pages):
 
 def test_review_queue(spark, pages):
     from pitchlake.operators import scrape
-    df, rows = pages
-    entries = scrape.parse_error_log(tables.scrape_log(spark, data_dir("sf0.01"))).collect()
+    df, rows, scale = pages
+    entries = scrape.parse_error_log(tables.scrape_log(spark, data_dir(scale))).collect()
     latest_entry = {}
     for e in entries:
         key = (e.logged_at, e.line_no, e.log_file)
@@ -263,5 +263,5 @@ def test_review_queue(spark, pages):
                 texts[p["match_id"]] = (key, text)
     want = {m: (u[1], texts[m][1]) for m, u in latest_entry.items() if m in texts}
     got = {r.match_id: (r.url, r.competition) for r in scrape.review_queue(
-        scrape.parse_error_log(tables.scrape_log(spark, data_dir("sf0.01"))), df).collect()}
+        scrape.parse_error_log(tables.scrape_log(spark, data_dir(scale))), df).collect()}
     assert got == want
