@@ -34,12 +34,12 @@ def _result(gf: Column, ga: Column) -> Column:
     return F.when(gf > ga, F.lit("W")).when(gf == ga, F.lit("D")).when(gf < ga, F.lit("L"))
 
 
-def team_match_view(loaded: DataFrame, with_ratings: bool = False) -> DataFrame:
+def team_match_view(loaded: DataFrame, with_ratings: bool = False, carry: list[str] | None = None) -> DataFrame:
     """Two rows per match: the home side (1) and the away side (2).
 
     `loaded` is the validated match table (all stored columns plus kickoff).
     With `with_ratings` each row also carries that side's eleven rating
-    slots from the same stored row.
+    slots from the same stored row; `carry` names more match columns to keep.
     """
     extra = []
     if with_ratings:
@@ -56,11 +56,12 @@ def team_match_view(loaded: DataFrame, with_ratings: bool = False) -> DataFrame:
         sides.append(F.struct(*fields))
     if with_ratings:
         extra = ["ratings"]
-    view = loaded.select("match_id", "season", "league", "kickoff", "turn", F.inline(F.array(*sides)))
+    carry = carry or []
+    view = loaded.select("match_id", "season", "league", "kickoff", "turn", *carry, F.inline(F.array(*sides)))
     return view.select(
         "match_id", "side", "season", "league", "kickoff", "team", "opponent",
         "goals_for", "goals_against", _result(F.col("goals_for"), F.col("goals_against")).alias("result"),
-        "turn", *extra,
+        "turn", *carry, *extra,
     )
 
 
@@ -229,8 +230,7 @@ def league_standings(loaded: DataFrame) -> DataFrame:
     are carried forward by a window within the team; no join pairs rows.
     """
     blocks = round_blocks(loaded)
-    view = team_match_view(blocks.drop("turn").withColumn("turn", F.lit(None).cast("int"))).join(
-        blocks.select("match_id", "block"), "match_id")
+    view = team_match_view(blocks, carry=["block"])
     frame = history(*LEAGUE_HISTORY).rowsBetween(Window.unboundedPreceding, 0)
     wins = F.count_if(F.col("result") == "W").over(frame)
     draws = F.count_if(F.col("result") == "D").over(frame)
