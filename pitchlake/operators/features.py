@@ -219,15 +219,16 @@ FROM f
 """
 
 
-def league_standings(loaded: DataFrame) -> DataFrame:
-    """Both teams' league ranks at the end of the match's round block.
+def league_table(loaded: DataFrame) -> DataFrame:
+    """The league table after every round block: (season, league, block,
+    team, points, rank).
 
     After each block every team already seen in the league season holds the
     points of its latest match so far, whether or not it played in the
     block; ranks go by points (1, 2, 2, 4). Each team's row is expanded to
     the blocks from its first appearance to the last block of the season
-    (the standings table itself, about two rows per team-match) and points
-    are carried forward by a window within the team; no join pairs rows.
+    (the table itself, about two rows per team-match) and points are carried
+    forward by a window within the team; no join pairs rows.
     """
     blocks = round_blocks(loaded)
     view = team_match_view(blocks, carry=["block"])
@@ -236,19 +237,29 @@ def league_standings(loaded: DataFrame) -> DataFrame:
     draws = F.count_if(F.col("result") == "D").over(frame)
     scored = view.withColumn("points", 3 * wins + draws)
     per_block = scored.groupBy("season", "league", "team", "block").agg(F.max("points").alias("points"))
-    last_block = Window.partitionBy("season", "league")
-    spans = per_block.withColumn("last", F.max("block").over(last_block))
-    team_span = Window.partitionBy("season", "league", "team")
-    firsts = spans.withColumn("first", F.min("block").over(team_span))
+    spans = per_block.withColumn("last", F.max("block").over(Window.partitionBy("season", "league")))
+    firsts = spans.withColumn("first", F.min("block").over(Window.partitionBy("season", "league", "team")))
     grid = firsts.filter(F.col("block") == F.col("first")).select(
         "season", "league", "team", F.explode(F.sequence("first", "last")).alias("block"))
     filled = grid.join(per_block, ["season", "league", "team", "block"], "left")
     carry = Window.partitionBy("season", "league", "team").orderBy("block").rowsBetween(
         Window.unboundedPreceding, 0)
-    table = filled.withColumn("points", F.last("points", ignorenulls=True).over(carry))
+    table = filled.withColumn("points", F.last("points", ignorenulls=True).over(carry).cast("long"))
     ranked = table.withColumn(
         "rank", F.rank().over(Window.partitionBy("season", "league", "block").orderBy(F.col("points").desc())))
-    r = ranked.select("season", "league", "team", "block", "rank")
+    return ranked.select("season", "league", F.col("block").cast("int"), "team", "points",
+                         F.col("rank").cast("int"))
+
+
+def league_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return league_table(accepted_matches(tables.match_rows(spark, tables_dir)))
+
+
+def league_standings(loaded: DataFrame) -> DataFrame:
+    """Both teams' league ranks at the end of the match's round block,
+    looked up in `league_table`."""
+    blocks = round_blocks(loaded)
+    r = league_table(loaded).select("season", "league", "team", "block", "rank")
     out = blocks.select("match_id", "season", "league", "block", "team_1", "team_2")
     keys = ["season", "league", "block"]
     with_1 = out.join(r.withColumnRenamed("team", "team_1").withColumnRenamed("rank", "rank_1"),
