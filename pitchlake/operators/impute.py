@@ -21,6 +21,7 @@ from pitchlake.functions.core import blank_to_null, outcome
 from pitchlake.functions.lineups import SLOTS
 from pitchlake.operators import cleaning
 from pitchlake.operators.matches import MATCHES_SQL, matches
+from pitchlake.session import checkpointed
 from pitchlake.sources.tables import MAIN_ODDS
 
 
@@ -235,12 +236,15 @@ def impute_rating_by_result_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def impute_rating_by_scoreline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = fill_ratings_by_result(side_ratings(matches(spark, tables_dir)))
+    rows = fill_ratings_by_result(checkpointed(side_ratings(matches(spark, tables_dir))))
     return _as_array(fill_ratings_by_scoreline(rows))
 
 
 def impute_season_median_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = fill_ratings_by_scoreline(fill_ratings_by_result(side_ratings(matches(spark, tables_dir))))
+    """Each fill reads its input twice (group statistic and join back), so
+    the side rows are checkpointed once instead of being rebuilt per branch."""
+    rows = checkpointed(side_ratings(matches(spark, tables_dir)))
+    rows = fill_ratings_by_scoreline(fill_ratings_by_result(rows))
     return _as_array(fill_ratings_by_season_median(rows))
 
 
