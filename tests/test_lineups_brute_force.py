@@ -58,3 +58,44 @@ def test_expand_lineups_brute_force(spark, scale):
         want[(r["match_id"], 2)] = side(r, "team_2", f2) if ok else None
     got = {(r.match_id, r.side): r.ratings for r in cleaning.expand_lineups(m).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["odd"])
+def test_rating_fill_by_result_brute_force(spark, scale):
+    from pitchlake.operators import impute
+
+    m = matches(spark, data_dir(scale))
+    info = {r.match_id: r for r in m.select("match_id", "season", "team_1", "team_2", "goals_1", "goals_2").collect()}
+    slots = {(r.match_id, r.side): (r.ratings or [None] * 11) for r in cleaning.expand_lineups(m).collect()}
+
+    def key(mid, side):
+        r = info[mid]
+        g1, g2 = r.goals_1, r.goals_2
+        winner = None if g1 is None or g2 is None else (1 if g1 > g2 else 0 if g1 == g2 else 2)
+        team = r.team_1 if side == 1 else r.team_2
+        return None if team is None or winner is None or r.season is None else (r.season, side, team, winner)
+
+    sums = {}
+    for (mid, side), vals in slots.items():
+        k = key(mid, side)
+        if k is None:
+            continue
+        for i, v in enumerate(vals):
+            if v is not None:
+                s = sums.setdefault((k, i), [0.0, 0])
+                s[0] += v
+                s[1] += 1
+    want = {}
+    for (mid, side), vals in slots.items():
+        k = key(mid, side)
+        filled = []
+        for i, v in enumerate(vals):
+            if v is None and k is not None and (k, i) in sums:
+                v = sums[(k, i)][0] / sums[(k, i)][1]
+            filled.append(v)
+        want[(mid, side)] = filled
+    got = {(r.match_id, r.side): r.ratings for r in impute.impute_rating_by_result_job(spark, data_dir(scale)).collect()}
+    assert got.keys() == want.keys()
+    for k, vals in want.items():
+        for a, b in zip(got[k], vals):
+            assert (a is None and b is None) or abs(a - b) < 1e-9, k
