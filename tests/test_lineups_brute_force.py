@@ -99,3 +99,59 @@ def test_rating_fill_by_result_brute_force(spark, scale):
     for k, vals in want.items():
         for a, b in zip(got[k], vals):
             assert (a is None and b is None) or abs(a - b) < 1e-9, k
+
+
+def test_scoreline_and_season_median_fills(spark):
+    from statistics import median
+
+    from pitchlake.operators import impute
+
+    tables_dir = data_dir("odd")
+    m = matches(spark, tables_dir)
+    info = {r.match_id: r for r in m.select("match_id", "season", "goals_1", "goals_2").collect()}
+    by_result = {(r.match_id, r.side): r.ratings for r in impute.impute_rating_by_result_job(spark, tables_dir).collect()}
+    by_score = {(r.match_id, r.side): r.ratings for r in impute.impute_rating_by_scoreline_job(spark, tables_dir).collect()}
+    by_median = {(r.match_id, r.side): r.ratings for r in impute.impute_season_median_job(spark, tables_dir).collect()}
+
+    def group(mid, side):
+        r = info[mid]
+        if r.goals_1 is None or r.goals_2 is None or r.season is None:
+            return None
+        winner = 1 if r.goals_1 > r.goals_2 else 0 if r.goals_1 == r.goals_2 else 2
+        return (r.season, side, winner, r.goals_1, r.goals_2)
+
+    counts = {}
+    for (mid, side), vals in by_result.items():
+        g = group(mid, side)
+        for i, v in enumerate(vals):
+            if g is not None and v is not None:
+                counts.setdefault((g, i), {}).setdefault(v, 0)
+                counts[(g, i)][v] += 1
+
+    def clip(v):
+        return min(max(v, 0.0), 10.0)
+
+    for k, vals in by_result.items():
+        g = group(*k)
+        for i, v in enumerate(vals):
+            got = by_score[k][i]
+            if v is not None:
+                assert got == clip(v)
+            elif g is not None and (g, i) in counts:
+                c = counts[(g, i)]
+                mode = min(x for x in c if c[x] == max(c.values()))
+                assert abs(got - clip(mode)) <= 0.3 + 1e-9 and 0.0 <= got <= 10.0
+            else:
+                assert got is None
+
+    values = {}
+    for (mid, side), vals in by_score.items():
+        for i, v in enumerate(vals):
+            if v is not None:
+                values.setdefault((info[mid].season, side, i), []).append(v)
+    for (mid, side), vals in by_score.items():
+        for i, v in enumerate(vals):
+            want = v if v is not None else (median(values[(info[mid].season, side, i)])
+                                            if (info[mid].season, side, i) in values else None)
+            got = by_median[(mid, side)][i]
+            assert (got is None and want is None) or abs(got - want) < 1e-9
