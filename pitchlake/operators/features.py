@@ -219,6 +219,17 @@ FROM f
 """
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on `keys` where null equals null (a null league is a group
+    of its own and must find its own rows)."""
+    renamed = right.select(*[F.col(c).alias(c + "_r") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(k + "_r"))
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[k + "_r" for k in keys])
+
+
 def league_table(loaded: DataFrame) -> DataFrame:
     """The league table after every round block: (season, league, block,
     team, points, rank).
@@ -241,7 +252,7 @@ def league_table(loaded: DataFrame) -> DataFrame:
     firsts = spans.withColumn("first", F.min("block").over(Window.partitionBy("season", "league", "team")))
     grid = firsts.filter(F.col("block") == F.col("first")).select(
         "season", "league", "team", F.explode(F.sequence("first", "last")).alias("block"))
-    filled = grid.join(per_block, ["season", "league", "team", "block"], "left")
+    filled = join_null_safe(grid, per_block, ["season", "league", "team", "block"], "left")
     carry = Window.partitionBy("season", "league", "team").orderBy("block").rowsBetween(
         Window.unboundedPreceding, 0)
     table = filled.withColumn("points", F.last("points", ignorenulls=True).over(carry).cast("long"))
@@ -262,10 +273,10 @@ def league_standings(loaded: DataFrame) -> DataFrame:
     r = league_table(loaded).select("season", "league", "team", "block", "rank")
     out = blocks.select("match_id", "season", "league", "block", "team_1", "team_2")
     keys = ["season", "league", "block"]
-    with_1 = out.join(r.withColumnRenamed("team", "team_1").withColumnRenamed("rank", "rank_1"),
-                      keys + ["team_1"], "left")
-    with_2 = with_1.join(r.withColumnRenamed("team", "team_2").withColumnRenamed("rank", "rank_2"),
-                         keys + ["team_2"], "left")
+    with_1 = join_null_safe(out, r.withColumnRenamed("team", "team_1").withColumnRenamed("rank", "rank_1"),
+                            keys + ["team_1"], "left")
+    with_2 = join_null_safe(with_1, r.withColumnRenamed("team", "team_2").withColumnRenamed("rank", "rank_2"),
+                            keys + ["team_2"], "left")
     return with_2.select("match_id", F.col("rank_1").cast("int"), F.col("rank_2").cast("int"))
 
 
