@@ -1,11 +1,13 @@
-"""Row positions within groups that stay spread out when a group is huge.
-
-`row_number()` over a window partitioned by a group key sorts the whole
-group in one task. Here the rows are range-partitioned on (group, order)
-instead, so one group can span many tasks; each task numbers its own rows
-and adds the count of the group's rows in earlier tasks, taken from a table
-with one row per (task, group). The tagged rows are checkpointed, so every
-branch that reads them sees the same row ids.
+"""Row positions and running sums within groups that stay spread out when a
+group is huge.
+
+`row_number()` or a running `sum` over a window partitioned by a group key
+sorts the whole group in one task. Here the rows are range-partitioned on
+(group, order) instead, so one group can span many tasks; each task numbers
+its own rows (and sums its own values) and adds what the group's rows in
+earlier tasks contribute, taken from a table with one row per (task, group).
+The tagged rows are checkpointed, so every branch that reads them sees the
+same row ids. Group keys may be null: a null key is a group of its own.
 """
 
 from __future__ import annotations
@@ -16,8 +18,20 @@ from pyspark.sql import functions as F
 from pitchlake.session import checkpointed
 
 
-def positions(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Add `pos` (1-based, in `order` order within `keys`) and `group_size`.
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on `keys` where null equals null."""
+    renamed = right.select(*[F.col(c).alias(c + "_r") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(k + "_r"))
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[k + "_r" for k in keys])
+
+
+def positions(df: DataFrame, keys: list[str], order: list[str], sum_of: str | None = None) -> DataFrame:
+    """Add `pos` (1-based, in `order` order within `keys`) and `group_size`;
+    with `sum_of`, also `running_<sum_of>`, the sum of that column over the
+    group's rows up to and including this one.
 
     `order` must make rows unique within a group so positions are
     deterministic and recomputation after a lost task gives the same result.
@@ -25,14 +39,21 @@ def positions(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     ordered = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     tagged = checkpointed(ordered.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright("_rid", 33)))
-    local = tagged.withColumn(
-        "_lpos", F.row_number().over(Window.partitionBy("_part", *keys).orderBy("_rid")))
-    sizes = tagged.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    within = Window.partitionBy("_part", *keys).orderBy("_rid")
+    local = tagged.withColumn("_lpos", F.row_number().over(within))
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    if sum_of is not None:
+        local = local.withColumn("_lsum", F.sum(sum_of).over(within.rowsBetween(Window.unboundedPreceding, 0)))
+        aggs.append(F.sum(sum_of).alias("_s"))
+    sizes = tagged.groupBy("_part", *keys).agg(*aggs)
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_part", *keys,
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_pos0"),
-        F.sum("_n").over(Window.partitionBy(*keys)).alias("group_size"),
-    )
-    joined = local.join(offsets, ["_part", *keys], "left")
-    return joined.withColumn("pos", F.col("_pos0") + F.col("_lpos")).drop("_rid", "_part", "_lpos", "_pos0")
+    offset_cols = [F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_pos0"),
+                   F.sum("_n").over(Window.partitionBy(*keys)).alias("group_size")]
+    if sum_of is not None:
+        offset_cols.append(F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_sum0"))
+    offsets = sizes.select("_part", *keys, *offset_cols)
+    joined = join_null_safe(local, offsets, ["_part", *keys], "left")
+    out = joined.withColumn("pos", F.col("_pos0") + F.col("_lpos"))
+    if sum_of is not None:
+        out = out.withColumn(f"running_{sum_of}", F.col("_sum0") + F.col("_lsum")).drop("_lsum", "_sum0")
+    return out.drop("_rid", "_part", "_lpos", "_pos0")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions import lineups as L
 from pitchlake.functions.lineups import SLOTS
+from pitchlake.functions.ranking import join_null_safe, positions
 from pitchlake.operators.matches import LOAD_MATCHES_SQL, accepted_matches
 from pitchlake.sources import tables
 
@@ -187,16 +188,22 @@ def round_blocks(loaded: DataFrame) -> DataFrame:
     """Runs of equal round per league season in kick-off order.
 
     A new block starts whenever the round differs from the previous match's
-    or either is missing, so a postponed match forms its own block.
+    or either is missing, so a postponed match forms its own block. League
+    names repeat across countries, so one (season, league) group can hold a
+    large share of all matches: positions and the running count of block
+    starts come from the distributed helpers in `functions.ranking`, not
+    from a window over the whole group. A null league is a group of its own.
     """
-    order = Window.partitionBy("season", "league").orderBy("kickoff", "match_id")
-    prev = F.lag("turn").over(order)
-    first = F.row_number().over(order) == 1
-    change = F.when(first, 0).when(prev.isNull() | F.col("turn").isNull() | (prev != F.col("turn")), 1).otherwise(0)
-    flagged = loaded.withColumn("_change", change)
-    return flagged.withColumn(
-        "block", (1 + F.sum("_change").over(order.rowsBetween(Window.unboundedPreceding, 0))).cast("int")
-    ).drop("_change")
+    keys = ["season", "league"]
+    placed = positions(loaded, keys, ["kickoff", "match_id"])
+    prev = placed.select(*keys, (F.col("pos") + 1).alias("pos"), F.col("turn").alias("_prev_turn"))
+    flagged = join_null_safe(placed, prev, keys + ["pos"], "left")
+    change = (F.when(F.col("pos") == 1, 0)
+              .when(F.col("_prev_turn").isNull() | F.col("turn").isNull() | (F.col("_prev_turn") != F.col("turn")), 1)
+              .otherwise(0))
+    starts = flagged.withColumn("_change", change).withColumnRenamed("pos", "_p1").drop("_prev_turn", "group_size")
+    counted = positions(starts, keys, ["_p1"], sum_of="_change")
+    return counted.withColumn("block", (1 + F.col("running__change")).cast("int")).select(*loaded.columns, "block")
 
 
 def round_blocks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,17 +226,6 @@ FROM f
 """
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on `keys` where null equals null (a null league is a group
-    of its own and must find its own rows)."""
-    renamed = right.select(*[F.col(c).alias(c + "_r") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(k + "_r"))
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, how).drop(*[k + "_r" for k in keys])
-
-
 def league_table(loaded: DataFrame) -> DataFrame:
     """The league table after every round block: (season, league, block,
     team, points, rank).
@@ -248,7 +244,8 @@ def league_table(loaded: DataFrame) -> DataFrame:
     draws = F.count_if(F.col("result") == "D").over(frame)
     scored = view.withColumn("points", 3 * wins + draws)
     per_block = scored.groupBy("season", "league", "team", "block").agg(F.max("points").alias("points"))
-    spans = per_block.withColumn("last", F.max("block").over(Window.partitionBy("season", "league")))
+    lasts = per_block.groupBy("season", "league").agg(F.max("block").alias("last"))
+    spans = join_null_safe(per_block, lasts, ["season", "league"], "left")
     firsts = spans.withColumn("first", F.min("block").over(Window.partitionBy("season", "league", "team")))
     grid = firsts.filter(F.col("block") == F.col("first")).select(
         "season", "league", "team", F.explode(F.sequence("first", "last")).alias("block"))

@@ -59,3 +59,22 @@ def test_best_band_across_partitions(spark, many_partitions):
             if best is None or q > best[0]:
                 best = (q, ordered[s][0], ordered[s + w - 1][0])
         assert got[market] == (n, w, best[1], best[2], best[0])
+
+
+def test_running_sums_across_partitions(spark, many_partitions):
+    random.seed(13)
+    # Made-up rows: one hot group, a null group and small groups.
+    rows = [("hot" if i % 10 else (None if i % 20 == 0 else f"g{i % 7}"), random.randint(0, 50), f"id{i}",
+             random.randint(0, 1)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, o int, id string, v int").repartition(12)
+    got = {r.id: (r.pos, r.running_v) for r in positions(df, ["g"], ["o", "id"], sum_of="v").collect()}
+    groups = {}
+    for g, o, i, v in rows:
+        groups.setdefault(g, []).append((o, i, v))
+    want = {}
+    for members in groups.values():
+        total = 0
+        for p, (o, i, v) in enumerate(sorted(members), start=1):
+            total += v
+            want[i] = (p, total)
+    assert got == want
