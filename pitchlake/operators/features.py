@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions import lineups as L
 from pitchlake.functions.lineups import SLOTS
 from pitchlake.functions.ranking import join_null_safe, positions
+from pitchlake.session import checkpointed
 from pitchlake.operators.matches import LOAD_MATCHES_SQL, accepted_matches
 from pitchlake.sources import tables
 
@@ -195,6 +196,7 @@ def round_blocks(loaded: DataFrame) -> DataFrame:
     from a window over the whole group. A null league is a group of its own.
     """
     keys = ["season", "league"]
+    loaded = checkpointed(loaded)
     placed = positions(loaded, keys, ["kickoff", "match_id"])
     prev = placed.select(*keys, (F.col("pos") + 1).alias("pos"), F.col("turn").alias("_prev_turn"))
     flagged = join_null_safe(placed, prev, keys + ["pos"], "left")
@@ -237,7 +239,11 @@ def league_table(loaded: DataFrame) -> DataFrame:
     (the table itself, about two rows per team-match) and points are carried
     forward by a window within the team; no join pairs rows.
     """
-    blocks = round_blocks(loaded)
+    return league_table_of_blocks(round_blocks(loaded))
+
+
+def league_table_of_blocks(blocks: DataFrame) -> DataFrame:
+    """`league_table` from matches that already carry their round block."""
     view = team_match_view(blocks, carry=["block"])
     frame = history(*LEAGUE_HISTORY).rowsBetween(Window.unboundedPreceding, 0)
     wins = F.count_if(F.col("result") == "W").over(frame)
@@ -267,7 +273,7 @@ def league_standings(loaded: DataFrame) -> DataFrame:
     """Both teams' league ranks at the end of the match's round block,
     looked up in `league_table`."""
     blocks = round_blocks(loaded)
-    r = league_table(loaded).select("season", "league", "team", "block", "rank")
+    r = league_table_of_blocks(blocks).select("season", "league", "team", "block", "rank")
     out = blocks.select("match_id", "season", "league", "block", "team_1", "team_2")
     keys = ["season", "league", "block"]
     with_1 = join_null_safe(out, r.withColumnRenamed("team", "team_1").withColumnRenamed("rank", "rank_1"),
