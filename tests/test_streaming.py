@@ -50,3 +50,25 @@ def test_pending_ids_survive_a_restart(spark, tmp_path):
     got_rows = [tuple(r) for r in got.collect()]
     assert len(got_rows) == len(set(got_rows))
     assert sorted(got_rows) == sorted(map(tuple, want.collect()))
+
+
+def test_outcome_counts_survive_a_restart(spark, tmp_path):
+    from pitchlake.operators.matches import matches
+
+    rows = tables.match_rows(spark, data_dir("odd"))
+    first, second = _split_source(rows, str(tmp_path / "src"), "date")
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    spark.read.parquet(first).write.parquet(f"{source}/a")
+    streams.stream_outcome_counts(spark, _stream_from(spark, "match_rows", source), state)
+    spark.read.parquet(second).write.parquet(f"{source}/b")
+    got = streams.stream_outcome_counts(spark, _stream_from(spark, "match_rows", source), state)
+    kept = matches(spark, data_dir("odd"))
+    want = kept.groupBy("season", "league").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("goals_1") > F.col("goals_2")).alias("home_wins"),
+        F.count_if(F.col("goals_1") == F.col("goals_2")).alias("draws"),
+        F.count_if(F.col("goals_1") < F.col("goals_2")).alias("away_wins"))
+    def key(r):
+        return tuple((v is None, v) for v in r)
+
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
