@@ -28,32 +28,31 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how).drop(*[k + "_r" for k in keys])
 
 
-def positions(df: DataFrame, keys: list[str], order: list[str], sum_of: str | None = None) -> DataFrame:
+def positions(df: DataFrame, keys: list[str], order: list[str], sum_of: str | list[str] | None = None) -> DataFrame:
     """Add `pos` (1-based, in `order` order within `keys`) and `group_size`;
-    with `sum_of`, also `running_<sum_of>`, the sum of that column over the
-    group's rows up to and including this one.
+    for each column of `sum_of`, also `running_<column>`, its sum over the
+    group's rows up to and including this one. Without keys the whole table is
+    one group.
 
     `order` must make rows unique within a group so positions are
     deterministic and recomputation after a lost task gives the same result.
     """
+    summed = [sum_of] if isinstance(sum_of, str) else sum_of or []
     ordered = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     tagged = checkpointed(ordered.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright("_rid", 33)))
     within = Window.partitionBy("_part", *keys).orderBy("_rid")
-    local = tagged.withColumn("_lpos", F.row_number().over(within))
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    if sum_of is not None:
-        local = local.withColumn("_lsum", F.sum(sum_of).over(within.rowsBetween(Window.unboundedPreceding, 0)))
-        aggs.append(F.sum(sum_of).alias("_s"))
-    sizes = tagged.groupBy("_part", *keys).agg(*aggs)
+    up_to = within.rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumns({"_lpos": F.row_number().over(within)} | {
+        f"_lsum_{c}": F.sum(c).over(up_to) for c in summed})
+    sizes = tagged.groupBy("_part", *keys).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in summed])
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offset_cols = [F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_pos0"),
-                   F.sum("_n").over(Window.partitionBy(*keys)).alias("group_size")]
-    if sum_of is not None:
-        offset_cols.append(F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_sum0"))
-    offsets = sizes.select("_part", *keys, *offset_cols)
+    offsets = sizes.select(
+        "_part", *keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_pos0"),
+        F.sum("_n").over(Window.partitionBy(*keys)).alias("group_size"),
+        *[F.coalesce(F.sum(f"_s_{c}").over(earlier), F.lit(0)).alias(f"_sum0_{c}") for c in summed])
     joined = join_null_safe(local, offsets, ["_part", *keys], "left")
-    out = joined.withColumn("pos", F.col("_pos0") + F.col("_lpos"))
-    if sum_of is not None:
-        out = out.withColumn(f"running_{sum_of}", F.col("_sum0") + F.col("_lsum")).drop("_lsum", "_sum0")
-    return out.drop("_rid", "_part", "_lpos", "_pos0")
+    out = joined.withColumns({"pos": F.col("_pos0") + F.col("_lpos")} | {
+        f"running_{c}": F.col(f"_sum0_{c}") + F.col(f"_lsum_{c}") for c in summed})
+    return out.drop("_rid", "_part", "_lpos", "_pos0", *[f"_{kind}_{c}" for kind in ("lsum", "sum0") for c in summed])
