@@ -98,9 +98,10 @@ def postings(rows: DataFrame, trigrams: list[str], key: str, text: str = "text")
 
 def candidates(index: DataFrame, rules: tuple[Rule, ...], key: str) -> DataFrame:
     """(key, _kinds): rows whose trigrams satisfy the query of at least one rule, with those rules' kinds."""
-    terms = [(t, f"{rule.kind} {i}", rule.kind, len(every))
-             for rule in rules for i, every in enumerate(trigram_query(rule.pattern)) for t in every]
-    wanted = index.sparkSession.createDataFrame(terms, "trigram string, choice string, kind string, needed int")
+    terms = [F.struct(F.lit(t).alias("trigram"), F.lit(f"{rule.kind} {i}").alias("choice"),
+                      F.lit(rule.kind).alias("kind"), F.lit(len(every)).alias("needed"))
+             for rule in rules for i, every in enumerate(trigram_query(rule.pattern)) for t in sorted(every)]
+    wanted = index.sparkSession.range(1).select(F.inline(F.array(*terms)))
     met = index.join(F.broadcast(wanted), "trigram").groupBy(key, "choice", "kind", "needed").agg(
         F.size(F.collect_set("trigram")).alias("found")).where("found = needed")
     return met.groupBy(key).agg(F.collect_set("kind").alias("_kinds"))
