@@ -354,19 +354,14 @@ def goal_distribution(preds: DataFrame, width: float = 0.5) -> DataFrame:
         F.stddev_samp("v").alias("sd"),
     ).withColumn("h", F.when(F.col("sd") > 0, F.col("sd") * F.pow(F.col("n"), -0.2)))
     bins = F.sequence(F.lit(0), F.col("max_bin"))
-    # Each value only reaches bins within 8 bandwidths of it: beyond that the
-    # kernel is below exp(-32), so the work per value does not grow with the
-    # spread of the data.
-    reach = F.col("h") * 8
-    first = F.greatest(F.lit(0), F.floor((F.col("v") - reach) / width)).cast("int")
-    last = F.least(F.col("max_bin"), F.ceil((F.col("v") + reach) / width)).cast("int")
-    near = F.sequence(first, F.greatest(first, last))
     kernel = F.transform(
-        near,
+        bins,
         lambda k: F.struct(k.alias("bin"), (F.exp(-F.pow(((k * width + width / 2) - F.col("v")) / F.col("h"), 2) / 2)
                                             / (F.col("h") * math.sqrt(2 * math.pi))).alias("k")),
     )
-    contrib = weighted.join(stats.select("model", "series", "max_bin", "h", "n"), ["model", "series"]).filter(
+    # Two rows for each model.
+    of_series = F.broadcast(stats.select("model", "series", "max_bin", "h", "n"))
+    contrib = weighted.join(of_series, ["model", "series"]).filter(
         F.col("h").isNotNull()).select("model", "series", "w", "n", "v", F.inline(kernel))
     density = contrib.groupBy("model", "series", "bin").agg(
         (F.sum(F.col("w") * F.col("k")) / F.first("n")).alias("density"))

@@ -228,41 +228,45 @@ FROM f
 """
 
 
-def league_table(loaded: DataFrame) -> DataFrame:
-    """The league table after every round block: (season, league, block,
-    team, points, rank).
-
-    After each block every team already seen in the league season holds the
-    points of its latest match so far, whether or not it played in the
-    block; ranks go by points (1, 2, 2, 4). Each team's row is expanded to
-    the blocks from its first appearance to the last block of the season
-    (the table itself, about two rows per team-match) and points are carried
-    forward by a window within the team; no join pairs rows.
-    """
-    return league_table_of_blocks(round_blocks(loaded))
-
-
-def league_table_of_blocks(blocks: DataFrame) -> DataFrame:
-    """`league_table` from matches that already carry their round block."""
+def team_points(blocks: DataFrame) -> DataFrame:
+    """Each team's points at the end of every round block it played in:
+    (season, league, team, block, points)."""
     view = team_match_view(blocks, carry=["block"])
     frame = history(*LEAGUE_HISTORY).rowsBetween(Window.unboundedPreceding, 0)
     wins = F.count_if(F.col("result") == "W").over(frame)
     draws = F.count_if(F.col("result") == "D").over(frame)
-    scored = view.withColumn("points", 3 * wins + draws)
-    per_block = scored.groupBy("season", "league", "team", "block").agg(F.max("points").alias("points"))
-    lasts = per_block.groupBy("season", "league").agg(F.max("block").alias("last"))
-    spans = join_null_safe(per_block, lasts, ["season", "league"], "left")
-    firsts = spans.withColumn("first", F.min("block").over(Window.partitionBy("season", "league", "team")))
-    grid = firsts.filter(F.col("block") == F.col("first")).select(
-        "season", "league", "team", F.explode(F.sequence("first", "last")).alias("block"))
-    filled = join_null_safe(grid, per_block, ["season", "league", "team", "block"], "left")
-    carry = Window.partitionBy("season", "league", "team").orderBy("block").rowsBetween(
+    return view.withColumn("points", 3 * wins + draws).groupBy("season", "league", "team", "block").agg(
+        F.max("points").alias("points"))
+
+
+def block_ranks(points: DataFrame) -> DataFrame:
+    """`rank` of each row of `team_points` among all teams of its league
+    season at the end of the block (1, 2, 2, 4).
+
+    A team's points never fall, so it passes every level of points once. Its
+    rank is one more than the number of teams that have passed the level
+    above its own by then: a running count per level, over at most one row a
+    team and the rows that ask.
+    """
+    before = Window.partitionBy("season", "league", "team").orderBy("block")
+    passed = points.withColumn("held", F.lag("points", 1, 0).over(before)).filter(F.col("points") > F.col("held"))
+    passed = passed.select("season", "league", F.lit(None).cast(points.schema["team"].dataType).alias("team"), "block",
+                           F.explode(F.sequence(F.col("held") + 1, F.col("points"))).alias("level"),
+                           F.lit(1).alias("passes"))
+    asked = points.select("season", "league", "team", "block", (F.col("points") + 1).alias("level"),
+                          F.lit(0).alias("passes"))
+    by_level = Window.partitionBy("season", "league", "level").orderBy("block").rangeBetween(
         Window.unboundedPreceding, 0)
-    table = filled.withColumn("points", F.last("points", ignorenulls=True).over(carry).cast("long"))
-    ranked = table.withColumn(
-        "rank", F.rank().over(Window.partitionBy("season", "league", "block").orderBy(F.col("points").desc())))
-    return ranked.select("season", "league", F.col("block").cast("int"), "team", "points",
-                         F.col("rank").cast("int"))
+    return asked.unionByName(passed).withColumn("rank", (1 + F.sum("passes").over(by_level)).cast("int")).filter(
+        F.col("passes") == 0).select("season", "league", "team", "block", "rank")
+
+
+def league_table(loaded: DataFrame) -> DataFrame:
+    """The final table of every league season: (season, league, team, points,
+    rank), ranks by points (1, 2, 2, 4)."""
+    final = team_points(loaded.withColumn("block", F.lit(1)))
+    return join_null_safe(final, block_ranks(final), ["season", "league", "team", "block"]).select(
+        "season", "league", "team", "points", "rank")
 
 
 def league_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,10 +274,9 @@ def league_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def league_standings(loaded: DataFrame) -> DataFrame:
-    """Both teams' league ranks at the end of the match's round block,
-    looked up in `league_table`."""
+    """Both teams' league ranks at the end of the match's round block."""
     blocks = round_blocks(loaded)
-    r = league_table_of_blocks(blocks).select("season", "league", "team", "block", "rank")
+    r = block_ranks(team_points(blocks))
     out = blocks.select("match_id", "season", "league", "block", "team_1", "team_2")
     keys = ["season", "league", "block"]
     with_1 = join_null_safe(out, r.withColumnRenamed("team", "team_1").withColumnRenamed("rank", "rank_1"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.core import blank_to_null, outcome
 from pitchlake.functions.lineups import SLOTS
+from pitchlake.functions.ranking import join_null_safe, positions
 from pitchlake.operators import cleaning
 from pitchlake.operators.matches import MATCHES_SQL, matches
 from pitchlake.session import checkpointed
@@ -227,8 +228,34 @@ def fill_ratings_by_scoreline(rows: DataFrame, seed: int = 42) -> DataFrame:
     return joined.withColumns(filled).drop(*[c + "_m" for c in _slots()])
 
 
+def season_medians(rows: DataFrame) -> DataFrame:
+    """Exact median of every rating slot per season and side.
+
+    Values are counted first. Running counts over the distinct values, which
+    may lie in many tasks, show where the middle one or two are.
+    """
+    keys = ["season", "side", "slot"]
+    values = rows.select("season", "side", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("slot"), F.col(c).alias("value")) for c in _slots()]))).filter(
+        F.col("value").isNotNull())
+    counts = checkpointed(values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n")))
+    totals = F.broadcast(counts.groupBy(*keys).agg(F.sum("n").alias("total")))  # 22 rows a season
+    placed = join_null_safe(positions(counts, keys, ["value"], sum_of="n"), totals, keys)
+
+    def holds(place: Column) -> Column:
+        return (F.col("running_n") >= place) & (F.col("running_n") - F.col("n") < place)
+
+    total = F.col("total")
+    middle = {c: (F.max(F.when((F.col("slot") == c) & holds(F.floor((total + 1) / 2)), F.col("value")))
+                  + F.max(F.when((F.col("slot") == c) & holds(F.ceil((total + 1) / 2)), F.col("value")))) / 2
+              for c in _slots()}
+    return placed.groupBy("season", "side").agg(*[m.alias(c + "_m") for c, m in middle.items()])
+
+
 def fill_ratings_by_season_median(rows: DataFrame) -> DataFrame:
-    return fill_from_groups(rows, ["season", "side"], _slots(), F.median)
+    medians = F.broadcast(season_medians(rows))  # two rows a season
+    return join_null_safe(rows, medians, ["season", "side"], "left").withColumns(
+        {c: F.coalesce(c, c + "_m") for c in _slots()}).drop(*[c + "_m" for c in _slots()])
 
 
 def impute_rating_by_result_job(spark: SparkSession, tables_dir: str) -> DataFrame:

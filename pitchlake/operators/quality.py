@@ -103,7 +103,7 @@ def write_refetch_lists(failures: DataFrame, out_dir: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        failures.select("check", "season", "match_id").repartition("check", "season").write.mode(
+        failures.select("check", "season", "match_id").write.mode(
             "overwrite").partitionBy("check", "season").text(out_dir)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

@@ -10,6 +10,7 @@ never typed in), and the summary shows each market before and after.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,5 +55,12 @@ def write_betting_report(report: dict[str, DataFrame], out_dir: str) -> None:
         df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
 
 
+def report_rows(report: dict[str, DataFrame]) -> DataFrame:
+    """All sections in one table: `section` names a row's section, and columns
+    that a section lacks are null."""
+    sections = [df.select(F.lit(name).alias("section"), "*") for name, df in report.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections)
+
+
 def betting_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return betting_report(matches(spark, tables_dir))["summary"]
+    return report_rows(betting_report(matches(spark, tables_dir)))

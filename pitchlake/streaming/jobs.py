@@ -22,6 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from pitchlake.functions.core import count_non_null_sql, outcome, quoted, trimmed
@@ -38,25 +39,28 @@ def stream_folder(spark: SparkSession, name: str) -> str:
 def read_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A file stream over the files of table `name` in `tables_dir`
     (`<name>.parquet`, or files inside a `<name>.parquet` folder)."""
+    # A file stream takes a folder or a pattern; this pattern matches the table's path alone, be it a file or a folder.
     path = tables.table_path(tables_dir, name)
-    reader = spark.readStream.schema(tables.SCHEMAS[name])
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return spark.readStream.schema(tables.SCHEMAS[name]).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
-    """The highest `version=` partition of a versioned table, or None."""
+def latest_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The highest `version=` partition of a versioned table; empty, with
+    `schema`, before the first version."""
     try:
         df = spark.read.parquet(path)
     except AnalysisException:
-        return None
+        return spark.createDataFrame([], schema)
     top = df.agg(F.max("version")).first()[0]
-    return None if top is None else df.filter(F.col("version") == top).drop("version")
+    return df.filter((F.col("version") == top) & F.col("_held")).drop("version", "_held")
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write `df` as a version. One row that holds nothing goes with it, so a
+    version without rows exists too and hides the older ones."""
     spark = df.sparkSession
+    df = df.withColumn("_held", F.lit(True)).unionByName(
+        spark.range(1).select(F.lit(False).alias("_held")), allowMissingColumns=True)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -69,14 +73,9 @@ def upsert_version(updates: DataFrame, batch_id: int, path: str, keys: list[str]
                    drop_when: str | None = None) -> None:
     """New version = previous version without the updated keys, plus the
     updates (minus rows flagged by `drop_when`, which delete their key)."""
-    current = latest_version(updates.sparkSession, path)
-    merged = updates if current is None else current.join(
-        updates.select(*keys), keys, "left_anti").unionByName(updates)
-    if drop_when is not None:
-        merged = merged.filter(~F.col(drop_when)).drop(drop_when)
-        if current is not None and drop_when in current.columns:
-            merged = merged.drop(drop_when)
-    write_version(merged, path, batch_id)
+    kept = updates if drop_when is None else updates.filter(~F.col(drop_when)).drop(drop_when)
+    current = latest_version(updates.sparkSession, path, kept.schema)
+    write_version(current.join(updates.select(*keys), keys, "left_anti").unionByName(kept), path, batch_id)
 
 
 def run_to_end(writer) -> None:
@@ -95,7 +94,7 @@ def stream_latest_pages(spark: SparkSession, pages: DataFrame, folder: str) -> D
     run_to_end(current.writeStream.outputMode("update")
                .option("checkpointLocation", os.path.join(folder, "checkpoint"))
                .foreachBatch(lambda df, bid: upsert_version(df, bid, out, ["match_id", "tab"])))
-    return latest_version(spark, out)
+    return latest_version(spark, out, current.schema)
 
 
 def stream_latest_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,13 +123,13 @@ def stream_error_entries(spark: SparkSession, lines: DataFrame, folder: str) ->
         known = spark.read.schema(tables.SCRAPE_LOG_SCHEMA).parquet(line_table).join(
             touched, "log_file", "left_semi").dropDuplicates(["log_file", "line_no"])
         entries = scrape.parse_error_log(known)
-        current = latest_version(spark, errors)
-        merged = entries if current is None else current.join(touched, "log_file", "left_anti").unionByName(entries)
-        write_version(merged, errors, batch_id)
+        current = latest_version(spark, errors, entries.schema)
+        write_version(current.join(touched, "log_file", "left_anti").unionByName(entries), errors, batch_id)
 
     run_to_end(lines.writeStream.option("checkpointLocation", os.path.join(folder, "checkpoint"))
                .foreachBatch(batch))
-    entries = latest_version(spark, errors)
+    no_lines = spark.createDataFrame([], tables.SCRAPE_LOG_SCHEMA)
+    entries = latest_version(spark, errors, scrape.parse_error_log(no_lines).schema)
     return entries.groupBy("log_file", "stage").agg(
         F.count(F.lit(1)).alias("entries"), F.count_distinct(trimmed("match_id")).alias("matches"))
 
@@ -195,8 +194,7 @@ def stream_1x2_upsert(spark: SparkSession, pages: DataFrame, folder: str,
     run_to_end(prices.writeStream.outputMode("update")
                .option("checkpointLocation", os.path.join(folder, "checkpoint"))
                .foreachBatch(lambda df, bid: upsert_version(df, bid, out, ["match_id"], "_removed")))
-    result = latest_version(spark, out)
-    return result.select("match_id", "bet_1", "bet_x", "bet_2")
+    return latest_version(spark, out, prices.schema).select("match_id", "bet_1", "bet_x", "bet_2")
 
 
 def stream_1x2_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +220,7 @@ def stream_outcome_counts(spark: SparkSession, rows: DataFrame, folder: str) ->
     run_to_end(best.writeStream.outputMode("update")
                .option("checkpointLocation", os.path.join(folder, "checkpoint"))
                .foreachBatch(lambda df, bid: upsert_version(df, bid, out, ["match_id"])))
-    kept = latest_version(spark, out)
+    kept = latest_version(spark, out, best.schema)
     w = outcome("goals_1", "goals_2")
     return kept.groupBy("season", "league").agg(
         F.count(F.lit(1)).alias("matches"), F.count_if(w == 1).alias("home_wins"),

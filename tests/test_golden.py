@@ -213,7 +213,7 @@ def test_filter_matches_keeps_null_leagues_on_exclusion(spark):
     assert [r.match_id for r in cleaning.filter_matches(df, league="L1", match_id="d").collect()] == ["d"]
 
 
-def test_league_table_carries_idle_teams(spark):
+def test_league_table_is_the_final_one(spark):
     def kick(day):
         return f"0{day}.08.2020 12:00"
 
@@ -222,6 +222,5 @@ def test_league_table_carries_idle_teams(spark):
         dict(match_id="m2", season="s", league="L", date=kick(2), turn=1, team_1="C", team_2="D", goals_1=1, goals_2=1),
         dict(match_id="m3", season="s", league="L", date=kick(3), turn=2, team_1="A", team_2="C", goals_1=0, goals_2=1),
     ])
-    got = {(r.block, r.team): (r.points, r.rank) for r in features.league_table(accepted_matches(df)).collect()}
-    assert got == {(1, "A"): (3, 1), (1, "B"): (0, 4), (1, "C"): (1, 2), (1, "D"): (1, 2),
-                   (2, "A"): (3, 2), (2, "B"): (0, 4), (2, "C"): (4, 1), (2, "D"): (1, 3)}
+    got = {r.team: (r.points, r.rank) for r in features.league_table(accepted_matches(df)).collect()}
+    assert got == {"A": (3, 2), "B": (0, 4), "C": (4, 1), "D": (1, 3)}

@@ -52,6 +52,49 @@ def test_pending_ids_survive_a_restart(spark, tmp_path):
     assert sorted(got_rows) == sorted(map(tuple, want.collect()))
 
 
+def _prices(df):
+    return sorted(map(tuple, df.select("match_id", "bet_1", "bet_x", "bet_2").collect()))
+
+
+def test_prices_survive_a_restart_and_a_deletion_of_all(spark, tmp_path):
+    pages = tables.match_pages(spark, data_dir("sf0.01")).filter(F.col("tab") == "1x2")
+    first, second = _split_source(pages, str(tmp_path / "src"), "fetch_id")
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    spark.read.parquet(first).write.parquet(f"{source}/a")
+    streams.stream_1x2_upsert(spark, _stream_from(spark, "match_pages", source), state)
+    spark.read.parquet(second).write.parquet(f"{source}/b")
+    got = streams.stream_1x2_upsert(spark, _stream_from(spark, "match_pages", source), state)
+    assert _prices(got) == _prices(extract.extract_1x2_odds(pages))
+    # A later page without prices, made up for the test, for every match.
+    emptied = pages.withColumns({"html": F.lit("<html></html>"), "fetch_id": F.col("fetch_id") + 10**9,
+                                 "fetched_at": F.col("fetched_at") + F.expr("interval 900 days")})
+    emptied.write.parquet(f"{source}/c")
+    assert streams.stream_1x2_upsert(spark, _stream_from(spark, "match_pages", source), state).count() == 0
+
+
+def test_error_counts_survive_a_restart_and_a_log_without_failures(spark, tmp_path):
+    log = tables.scrape_log(spark, data_dir("sf0.01"))
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    # Log lines made up for the test.
+    calm = spark.createDataFrame([("calm.log", 1, "2024-01-01 10:00:00,000 - started")], "log_file string, line_no long, "
+                                 "line string").select(*[F.col(f.name).cast(f.dataType) for f in tables.SCRAPE_LOG_SCHEMA])
+    calm.write.parquet(f"{source}/0")
+    assert streams.stream_error_entries(spark, _stream_from(spark, "scrape_log", source), state).count() == 0
+    middle = log.agg(F.median("line_no")).first()[0]
+    log.filter(F.col("line_no") <= middle).write.parquet(f"{source}/a")
+    streams.stream_error_entries(spark, _stream_from(spark, "scrape_log", source), state)
+    log.filter(F.col("line_no") > middle).write.parquet(f"{source}/b")
+    got = streams.stream_error_entries(spark, _stream_from(spark, "scrape_log", source), state)
+    want = scrape.parse_error_log(log).groupBy("log_file", "stage").agg(F.count(F.lit(1)), F.count_distinct("match_id"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_table_stored_as_a_folder_behind_a_url_is_read(spark, tmp_path):
+    tables.scrape_log(spark, data_dir("sf0.01")).repartition(3).write.parquet(str(tmp_path / "scrape_log.parquet"))
+    lines = streams.read_stream(spark, f"file://{tmp_path}", "scrape_log")
+    assert streams.stream_error_entries(spark, lines, str(tmp_path / "state")).count() > 0
+
+
 def test_outcome_counts_survive_a_restart(spark, tmp_path):
     from pitchlake.operators.matches import matches
 
