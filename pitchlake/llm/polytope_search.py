@@ -47,18 +47,18 @@ def nearest_axes(x: np.ndarray, tables: int, count: int) -> np.ndarray:
 
 
 def axes(tables: int, count: int):
-    """Column function: the numbers of a vector's `count` nearest signed axes of every table. Vectors of one batch may
-    differ in length."""
+    """Column function: the numbers of a vector's `count` nearest signed axes of every table, or of all its axes if it
+    has fewer. Vectors of one batch may differ in length."""
 
     @F.arrow_udf("array<int>")
     def of(vectors: pa.Array) -> pa.Array:
-        sizes = vectors.value_lengths().to_numpy()
-        out = np.zeros((len(vectors), tables * count), np.int32)
+        sizes, out = vectors.value_lengths().to_numpy(), [None] * len(vectors)
         for size in np.unique(sizes):
             same = np.flatnonzero(sizes == size)
-            x = matrix(pa.chunked_array([vectors.take(pa.array(same))]))
-            out[same] = nearest_axes(x, tables, count).reshape(len(same), -1)
-        return pa.ListArray.from_arrays(np.arange(0, out.size + 1, tables * count, dtype=np.int32), out.ravel())
+            found = nearest_axes(matrix(pa.chunked_array([vectors.take(pa.array(same))])), tables, count)
+            for i, numbers in zip(same, found.reshape(len(same), -1).astype(np.int32), strict=True):
+                out[i] = numbers
+        return pa.array(out, pa.list_(pa.int32()))
 
     return of
 
