@@ -3,8 +3,8 @@
 A vector is cut into equal segments, and each segment is known by its mean and
 its deviation. These bound a distance from below: over a segment of n components
 it is at least n times the squared differences of the means and of the deviations.
-With the exact norms, a lower bound of the distance is an upper bound of the inner
-product. Bounds run from few segments to many; a vector leaves a query's list as
+As these also give the exact norms, the same numbers bound the inner product from
+above, by n times the product of the means plus that of the deviations. Bounds run from few segments to many; a vector leaves a query's list as
 soon as its bound falls below the k-th best product found so far, and only the
 survivors' products are computed in full.
 """
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.llm.blocks import best, matrix, merge, rank_blocks, usable
+from pitchlake.llm.blocks import matrix, merge, rank_blocks, usable
 
 SEGMENTS = (1, 4, 16)
 SCALE = 64
@@ -31,28 +31,48 @@ def statistics(x: np.ndarray, segments: int) -> np.ndarray:
                            np.stack([p.std(1) for p in parts], 1) * root], 1)
 
 
-def rank_integers(k: int):
+def survivors(queries: list[np.ndarray], vectors: list[np.ndarray], least: np.ndarray) -> np.ndarray:
+    """Queries x vectors: whether the pair's bound reaches the query's `least` product at every level. Each level only
+    looks at vectors that some query still needs."""
+    needed = np.ones((len(least), len(vectors[0])), bool)
+    for of_queries, of_vectors in zip(queries, vectors, strict=True):
+        some = np.flatnonzero(needed.any(0))
+        needed[:, some] &= of_queries @ of_vectors[some].T >= least[:, None]
+    return needed
+
+
+def rank_integers(k: int, at_once: int = 128):
     """The k highest inner products of floor(SCALE * x) for each query of a block."""
 
     def rank(asked: pa.Table, held: pa.Table) -> pa.Table:
         queries, vectors = (np.floor(SCALE * matrix(x)) for x in (asked["query"], held["embedding"]))
         own, ids = asked["query_id"].to_numpy(), held["vec_id"].to_numpy()
-        levels = [(statistics(queries, s), statistics(vectors, s)) for s in SEGMENTS]
-        square_q, square_v = (queries ** 2).sum(1), (vectors ** 2).sum(1)
-        rows: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        for i, query in enumerate(queries):
-            # The finest bound's best few give the first k-th best product, which the others must reach.
-            fine = levels[-1][1] @ levels[-1][0][i]
-            first = np.argpartition(-fine, k)[:k + 1] if len(fine) > k + 1 else np.arange(len(fine))
-            products = np.sort(vectors[first[ids[first] != own[i]]] @ query)
-            least = products[-k] if len(products) >= k else -np.inf
-            left = np.arange(len(vectors))
-            for of_queries, of_vectors in levels:
-                apart = (of_vectors[left] ** 2).sum(1) + (of_queries[i] ** 2).sum() - 2 * of_vectors[left] @ of_queries[i]
-                left = left[(square_v[left] + square_q[i] - apart) / 2 >= least - 1e-6 * (1 + abs(least))]
-            products = vectors[left] @ query
-            found = best(products, ids[left], own[i], k)
-            rows.append((np.full(len(found), own[i]), ids[left][found], products[found]))
+        of_vectors = [statistics(vectors, s) for s in SEGMENTS]
+        rows = []
+        for start in range(0, len(queries), at_once):
+            some, mine = queries[start:start + at_once], own[start:start + at_once]
+            of_queries = [statistics(some, s) for s in SEGMENTS]
+            # The vectors that look best at the middle level give a k-th best product which the others must reach.
+            least = np.full(len(some), -np.inf)
+            if len(ids) > k + 1:
+                look = np.argpartition(-(of_queries[1] @ of_vectors[1].T), k, axis=1)[:, :k + 1]
+                products = np.einsum("ij,ikj->ik", some, vectors[look])
+                products[ids[look] == mine[:, None]] = -np.inf
+                least = np.sort(products, axis=1)[:, 1]
+            needed = survivors(of_queries, of_vectors, least - 1e-6 * (1 + np.abs(least)))
+            needed &= ids != mine[:, None]
+            column = np.flatnonzero(needed.any(0))
+            products = np.where(needed[:, column], some @ vectors[column].T, -np.inf)
+            if len(column) > k:
+                last = np.partition(products, len(column) - k, axis=1)[:, [len(column) - k]]
+                row, at = np.nonzero((products >= last) & np.isfinite(products))
+            else:
+                row, at = np.nonzero(np.isfinite(products))
+            order = np.lexsort((at, -products[row, at], row))
+            row, at = row[order], at[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < k
+            row, at = row[best], at[best]
+            rows.append((mine[row], ids[column[at]], products[row, at]))
         query_id, vec_id, score = map(np.concatenate, zip(*rows, strict=True))
         return pa.table({"query_id": query_id, "vec_id": vec_id, "score": score})
 
