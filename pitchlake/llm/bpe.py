@@ -28,6 +28,7 @@ from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ UNUSUAL = frozenset(c for c in map(chr, range(sys.maxunicode + 1))
                     if unicodedata.category(c) in ("No", "Nl") or "\x1c" <= c <= "\x1f")
 SHORT = 64
 WIDTHS = (8, 16, 32, SHORT)
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -225,7 +226,7 @@ def codec(content: bytes) -> Codec:
     return Codec(content)
 
 
-def blocks(sizes: np.ndarray, most: int = 2_000_000) -> Iterator[slice]:
+def blocks(sizes: np.ndarray, most: int = 700_000) -> Iterator[slice]:
     """Slices of consecutive items of about `most` in all, so memory follows the block, not the batch."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // most, prepend=0)) + 1
     yield from (slice(a, b) for a, b in pairwise(np.unique([0, *cuts, len(sizes)]).tolist()))
@@ -248,10 +249,10 @@ def encode(df: DataFrame, text: str = "text", into: str = "token_ids", path: str
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = batch.fill_null("").to_pylist()
+            batch = batch.fill_null("")
             found, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-            for some in blocks(np.fromiter(map(len, texts), np.int64, len(texts))):
-                block, to = codec(content.value).encode(texts[some])
+            for some in blocks(pc.binary_length(batch).to_numpy()):
+                block, to = codec(content.value).encode(batch[some].to_pylist())
                 found.append(block)
                 ends.append(to + ends[-1][-1])
             yield pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), np.concatenate(found))
@@ -268,11 +269,12 @@ def decode(df: DataFrame, ids: str = "token_ids", into: str = "decoded", path: s
         for batch in batches:
             flat = batch.flatten().to_numpy()
             sizes = batch.value_lengths().fill_null(0).to_numpy()
-            ends, texts = np.concatenate([[0], np.cumsum(sizes)]), []
+            ends, texts = np.concatenate([[0], np.cumsum(sizes)]), [pa.array([], pa.string())]
             for some in blocks(sizes):
                 first, last = ends[some.start], ends[some.stop]
-                texts += codec(content.value).decode(flat[first:last], ends[some.start + 1:some.stop + 1] - first)
-            yield pa.array(texts, pa.string())
+                back = codec(content.value).decode(flat[first:last], ends[some.start + 1:some.stop + 1] - first)
+                texts.append(pa.array(back, pa.string()))
+            yield pa.concat_arrays(texts)
 
     return df.withColumn(into, text(ids))
 
