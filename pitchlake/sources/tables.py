@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Per-side match statistics stored as <name>_1 / <name>_2, in stored order.
@@ -74,6 +75,24 @@ def _match_rows_fields() -> list[T.StructField]:
 
 MATCH_ROWS_SCHEMA = T.StructType(_match_rows_fields())
 
+# Stored columns that whole-table results gather into lists, each in table order.
+LISTED_COLUMNS = {
+    "stats": [f"{name}_{n}" for name in STAT_NAMES if name != "possession" for n in (1, 2)],
+    "lines": [f"team_{n}_line_{k}" for n in (1, 2) for k in range(6)],
+    "prices": [c for c in MATCH_ROWS_SCHEMA.names if c.startswith("bet_")],
+}
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """Stored match rows with their statistics, lines and prices as one list each, nulls kept; columns beyond the stored
+    ones follow."""
+    single = [c for c in MATCH_ROWS_SCHEMA.names if not any(c in cs for cs in LISTED_COLUMNS.values())]
+    lists = {name: F.array(*columns).alias(name) for name, columns in LISTED_COLUMNS.items()}
+    at = single.index("team_1_formation")
+    return rows.select(*single[:at], lists["stats"], *single[at:], lists["lines"], lists["prices"],
+                       *[c for c in rows.columns if c not in MATCH_ROWS_SCHEMA.names])
+
+
 MATCH_PAGES_SCHEMA = T.StructType(
     [
         T.StructField("fetch_id", T.LongType()),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from pitchlake.operators import betting
+from pitchlake.operators import betting, scrape
 from pitchlake.operators.matches import matches
 from pitchlake.plans import assemble, betting_report
 from pitchlake.sources import tables
@@ -19,11 +19,14 @@ def test_report_holds_every_section(spark):
     assert {"odds_bins", "league_band_profit", "worst_leagues", "worst_league_votes"} <= counts.keys()
 
 
-def test_a_failed_header_leaves_only_the_id(spark):
+def test_a_failed_header_leaves_only_id_and_season(spark):
     pages = tables.match_pages(spark, data_dir("sf0.01"))
-    rows, errors = assemble.assemble_matches(pages)
+    listings = tables.listing_pages(spark, data_dir("sf0.01"))
+    rows, errors = assemble.assemble_matches(pages, listings)
     failed = errors.filter(F.col("stage") == "header_and_stats").select("match_id").distinct()
-    others = [c for c in rows.columns if c != "match_id"]
+    others = [c for c in rows.columns if c not in ("match_id", "season")]
     left = rows.join(failed, "match_id", "left_semi")
     assert left.count() == failed.count() > 0
     assert left.filter(F.coalesce(*[F.col(c).cast("string") for c in others]).isNotNull()).count() == 0
+    seasons = {(r.match_id, r.season) for r in scrape.listing_match_ids(listings).collect()}
+    assert {tuple(r) for r in left.where("season is not null").select("match_id", "season").collect()} <= seasons
