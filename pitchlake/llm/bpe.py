@@ -242,6 +242,29 @@ def vocabulary(spark: SparkSession, path: str | None = None):
         return spark.sparkContext.broadcast(file.read())
 
 
+def encode_batch(codec: Codec, texts: pa.Array) -> pa.ListArray:
+    """Token ids of each text; none for null and empty texts."""
+    texts = texts.fill_null("")
+    found, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for some in blocks(pc.binary_length(texts).to_numpy()):
+        block, to = codec.encode(texts[some].to_pylist())
+        found.append(block)
+        ends.append(to + ends[-1][-1])
+    return pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), np.concatenate(found))
+
+
+def decode_batch(codec: Codec, ids: pa.ListArray) -> pa.Array:
+    """The text that each list of token ids stands for; empty for null and empty lists."""
+    flat = ids.flatten().to_numpy()
+    sizes = ids.value_lengths().fill_null(0).to_numpy()
+    ends, texts = np.concatenate([[0], np.cumsum(sizes)]), [pa.array([], pa.string())]
+    for some in blocks(sizes):
+        first, last = ends[some.start], ends[some.stop]
+        back = codec.decode(flat[first:last], ends[some.start + 1:some.stop + 1] - first)
+        texts.append(pa.array(back, pa.string()))
+    return pa.concat_arrays(texts)
+
+
 def encode(df: DataFrame, text: str = "text", into: str = "token_ids", path: str | None = None) -> DataFrame:
     """Add `into`, the token ids (array of int) of the whole text; empty for null and empty texts."""
     content = vocabulary(df.sparkSession, path)
@@ -249,13 +272,7 @@ def encode(df: DataFrame, text: str = "text", into: str = "token_ids", path: str
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            batch = batch.fill_null("")
-            found, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-            for some in blocks(pc.binary_length(batch).to_numpy()):
-                block, to = codec(content.value).encode(batch[some].to_pylist())
-                found.append(block)
-                ends.append(to + ends[-1][-1])
-            yield pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), np.concatenate(found))
+            yield encode_batch(codec(content.value), batch)
 
     return df.withColumn(into, ids(text))
 
@@ -267,23 +284,30 @@ def decode(df: DataFrame, ids: str = "token_ids", into: str = "decoded", path: s
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            flat = batch.flatten().to_numpy()
-            sizes = batch.value_lengths().fill_null(0).to_numpy()
-            ends, texts = np.concatenate([[0], np.cumsum(sizes)]), [pa.array([], pa.string())]
-            for some in blocks(sizes):
-                first, last = ends[some.start], ends[some.stop]
-                back = codec(content.value).decode(flat[first:last], ends[some.start + 1:some.stop + 1] - first)
-                texts.append(pa.array(back, pa.string()))
-            yield pa.concat_arrays(texts)
+            yield decode_batch(codec(content.value), batch)
 
     return df.withColumn(into, text(ids))
 
 
+def round_trip(df: DataFrame, text: str = "text", into: str = "coded", path: str | None = None) -> DataFrame:
+    """Add `into`, a struct of token_ids and the text they decode to (`decoded`).
+
+    The same as `encode` and then `decode`, but one Python process a task does both and the ids cross to it once."""
+    content = vocabulary(df.sparkSession, path)
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            ids = encode_batch(codec(content.value), batch)
+            yield pa.StructArray.from_arrays([ids, decode_batch(codec(content.value), ids)], ["token_ids", "decoded"])
+
+    return df.withColumn(into, both(text))
+
+
 def bpe_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token count, and digests of its ids and of the text they decode to."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    coded = decode(encode(docs).drop("text"))
-    return coded.select(
+    return round_trip(docs).select("doc_id", "coded.*").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
