@@ -113,18 +113,19 @@ def read_learned(formatted: Column, loss_spans: Column) -> Column:
 
 
 def conversation_chats(conversations: DataFrame) -> DataFrame:
-    """Format plain conversations (conv_id, turn, role, text) and read them back: one row for each conv_id.
+    """Format plain conversations (conv_id, turn, role, text) and read them back: one row for each conv_id; rows with a
+    null conv_id are one conversation too.
 
     Each row replies to the one before it by turn; a null turn comes first, and rows of one turn go by role and text.
     turns_sha256 digests role and text of every turn, loss_sha256 the assistant's texts."""
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     messages = checkpointed(conversations.select(
-        F.col("conv_id").alias("tree"), F.row_number().over(order).alias("node"), "role", "text",
+        F.struct("conv_id").alias("tree"), F.row_number().over(order).alias("node"), "role", "text",
         F.lit(0.0).alias("score"))).withColumn("parent", F.col("node") - 1)
     chats = formatted_chats(messages).withColumns({
         "turns": read_turns(F.col("formatted")), "learned": read_learned(F.col("formatted"), F.col("loss_spans"))})
     told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return chats.select(
-        F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+        F.col("tree.conv_id"), F.size("turns").cast("long").alias("n_turns"),
         F.sha2(told, 256).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
