@@ -182,21 +182,23 @@ def extract_formations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_ratings_of(pages: DataFrame) -> DataFrame:
     sections = F.split(F.col("html"), H.SECTION_START)
-    per_section = pages.filter(F.col("tab") == "lineups").select(
-        "fetch_id", "match_id", F.posexplode(sections).alias("spos", "section")).filter(F.col("spos") > 0)
-    sided = per_section.select(
-        "fetch_id", "match_id", "spos",
-        F.when(F.col("section").rlike(H.AWAY_SECTION), F.lit(2)).otherwise(F.lit(1)).alias("side"),
-        "section")
-    # A page holds one section per side; should one repeat, the first counts.
-    first = sided.groupBy("fetch_id", "match_id", "side").agg(
-        F.min_by("section", F.col("spos")).alias("section"))
-    lines = first.select(
-        "fetch_id", "match_id", "side",
-        F.posexplode(H.split_after(F.col("section"), H.LINE)).alias("line", "frag"))
-    ratings = F.transform(F.regexp_extract_all(F.col("frag"), F.lit(H.RATING), 1), lambda s: F.trim(s))
-    return lines.select("fetch_id", "match_id", F.col("side").cast("int"), F.col("line").cast("int"),
-                        F.array_join(ratings, "-").alias("ratings"))
+    formations = F.slice(sections, 2, F.greatest(F.size(sections), F.lit(1)))
+
+    def lines(side: int, of_side: Column) -> Column:
+        # A page holds one section per side; should one repeat, the first counts.
+        parts = H.split_after(F.get(of_side, 0), H.LINE)
+        return F.transform(parts, lambda part, i: F.struct(
+            F.lit(side).alias("side"), i.alias("line"),
+            F.array_join(F.transform(F.regexp_extract_all(part, F.lit(H.RATING), 1), lambda s: F.trim(s)), "-")
+            .alias("ratings")))
+
+    home = lines(1, F.filter(formations, lambda s: ~s.rlike(H.AWAY_SECTION)))
+    away = lines(2, F.filter(formations, lambda s: s.rlike(H.AWAY_SECTION)))
+    none = F.array().cast("array<struct<side:int,line:int,ratings:string>>")
+    # Only the extracted lines move between tasks, never the page.
+    return pages.filter(F.col("tab") == "lineups").select(
+        "fetch_id", "match_id", F.inline(F.concat(F.coalesce(home, none), F.coalesce(away, none)))
+    ).dropDuplicates(["fetch_id", "match_id", "side", "line"])
 
 
 def extract_line_ratings(pages: DataFrame) -> DataFrame:

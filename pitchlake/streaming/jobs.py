@@ -7,12 +7,11 @@ input. The batch functions return the finished table after running the
 stream to the end of the available input (`availableNow`), which is also how
 a scheduled job would drain a backlog.
 
-Upserts are written as versions: every micro-batch writes the whole current
-table as partition `version=<batch id>` (dynamic overwrite, so a replayed
-batch rewrites the same version), and readers take the highest version.
-The per-key choice itself ("newest fetch wins", "best row wins") is an
-order-independent `max`, so arrival order and replays never change the
-outcome.
+Every micro-batch appends only the rows that it changes, stamped with the
+batch number; a deletion is a changed row too. Readers take the newest row of
+each key, so a replayed batch, which appends the same rows again, alters
+nothing. The per-key choice itself ("newest fetch wins", "best row wins") is
+an order-independent `max`, so arrival order never changes the outcome.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from pitchlake.functions.core import count_non_null_sql, outcome, quoted, trimmed
@@ -44,38 +43,25 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(tables.SCHEMAS[name]).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def latest_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The highest `version=` partition of a versioned table; empty, with
-    `schema`, before the first version."""
+def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows appended to `path`; none before the first batch."""
     try:
-        df = spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    top = df.agg(F.max("version")).first()[0]
-    return df.filter((F.col("version") == top) & F.col("_held")).drop("version", "_held")
-
-
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write `df` as a version. One row that holds nothing goes with it, so a
-    version without rows exists too and hides the older ones."""
-    spark = df.sparkSession
-    df = df.withColumn("_held", F.lit(True)).unionByName(
-        spark.range(1).select(F.lit(False).alias("_held")), allowMissingColumns=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.withColumn("version", F.lit(version)).write.mode("overwrite").partitionBy("version").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def upsert_version(updates: DataFrame, batch_id: int, path: str, keys: list[str],
-                   drop_when: str | None = None) -> None:
-    """New version = previous version without the updated keys, plus the
-    updates (minus rows flagged by `drop_when`, which delete their key)."""
-    kept = updates if drop_when is None else updates.filter(~F.col(drop_when)).drop(drop_when)
-    current = latest_version(updates.sparkSession, path, kept.schema)
-    write_version(current.join(updates.select(*keys), keys, "left_anti").unionByName(kept), path, batch_id)
+def append_changes(changed: DataFrame, batch_id: int, path: str) -> None:
+    """Append a batch's changed rows, stamped with the batch number."""
+    changed.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+
+
+def current_rows(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The newest row of every key among the changes appended to `path`."""
+    changes = stored_rows(spark, path, StructType(list(schema.fields)).add("_batch", LongType()))
+    values = [c for c in schema.names if c not in keys]
+    return changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_newest")).select(
+        *keys, "_newest.*")
 
 
 def run_to_end(writer) -> None:
@@ -93,8 +79,8 @@ def stream_latest_pages(spark: SparkSession, pages: DataFrame, folder: str) -> D
     out = os.path.join(folder, "current_pages")
     run_to_end(current.writeStream.outputMode("update")
                .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-               .foreachBatch(lambda df, bid: upsert_version(df, bid, out, ["match_id", "tab"])))
-    return latest_version(spark, out, current.schema)
+               .foreachBatch(lambda df, batch: append_changes(df, batch, out)))
+    return current_rows(spark, out, current.schema, ["match_id", "tab"])
 
 
 def stream_latest_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,31 +92,51 @@ def stream_latest_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- error entries
 
 
+# A failure header (`entry`) and whether the line after it starts a traceback; one of the two may yet be missing.
+ENTRY = StructType().add("logged_at", "timestamp_ntz").add("stage", "integer").add(
+    "match_id", "string").add("url", "string")
+LINE_KEY = StructType().add("log_file", "string").add("line_no", "long")
+HALF_ENTRY = StructType(LINE_KEY.fields + [StructField("entry", ENTRY), StructField("opened", BooleanType())])
+
+
+def half_entries(lines: DataFrame) -> DataFrame:
+    """Failure headers and, under the number of the line before them, the starts of tracebacks."""
+    line = F.col("line")
+    header, number = scrape.is_failure_header(line), F.col("line_no")
+    return lines.filter(header | scrape.starts_traceback(line)).select(
+        "log_file", F.when(header, number).otherwise(number - 1).alias("line_no"),
+        F.when(header, F.struct(*scrape.failure_fields(line))).alias("entry"), (~header).alias("opened"))
+
+
 def stream_error_entries(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
     """Failure counts per log file and stage as log lines arrive.
 
-    Each micro-batch appends its lines to a line table, then re-parses the
-    files it touched (an entry completes when the line after its header has
-    arrived) and replaces those files' entries in the errors table. Lines
-    are de-duplicated on (file, line_no), so a replayed batch changes nothing.
+    An entry is a header whose next line starts a traceback. Each micro-batch
+    appends the entries that it completes to an errors table and hands on to
+    the next one only halves whose other line has not arrived. Entries are
+    told apart by file and line number, so repeated lines count once.
     """
-    line_table = os.path.join(folder, "lines")
-    errors = os.path.join(folder, "errors")
+    halves, errors = os.path.join(folder, "halves"), os.path.join(folder, "errors")
+    key = LINE_KEY.names
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("append").parquet(line_table)
-        touched = df.select("log_file").distinct()
-        known = spark.read.schema(tables.SCRAPE_LOG_SCHEMA).parquet(line_table).join(
-            touched, "log_file", "left_semi").dropDuplicates(["log_file", "line_no"])
-        entries = scrape.parse_error_log(known)
-        current = latest_version(spark, errors, entries.schema)
-        write_version(current.join(touched, "log_file", "left_anti").unionByName(entries), errors, batch_id)
+        waiting = stored_rows(spark, os.path.join(halves, str(batch_id - 1)), HALF_ENTRY)
+        joined = waiting.unionByName(half_entries(df)).groupBy(*key).agg(
+            F.max("entry").alias("entry"), F.max("opened").alias("opened")).persist()
+        whole = F.col("entry").isNotNull() & F.col("opened")
+        joined.filter(whole).select(*key, "entry.*").write.mode("append").parquet(errors)
+        # A half is settled once the line that it waits for is there, whatever that says.
+        awaited = F.when(F.col("entry").isNull(), F.col("line_no")).otherwise(F.col("line_no") + 1)
+        arrived = df.select("log_file", F.col("line_no").alias("_awaited"))
+        joined.filter(~whole).withColumn("_awaited", awaited).join(
+            arrived, ["log_file", "_awaited"], "left_anti").select(*HALF_ENTRY.names).write.mode("append").parquet(
+            os.path.join(halves, str(batch_id)))
+        joined.unpersist()
 
     run_to_end(lines.writeStream.option("checkpointLocation", os.path.join(folder, "checkpoint"))
                .foreachBatch(batch))
-    no_lines = spark.createDataFrame([], tables.SCRAPE_LOG_SCHEMA)
-    entries = latest_version(spark, errors, scrape.parse_error_log(no_lines).schema)
-    return entries.groupBy("log_file", "stage").agg(
+    entries = stored_rows(spark, errors, StructType(LINE_KEY.fields + ENTRY.fields))
+    return entries.dropDuplicates(key).groupBy("log_file", "stage").agg(
         F.count(F.lit(1)).alias("entries"), F.count_distinct(trimmed("match_id")).alias("matches"))
 
 
@@ -193,8 +199,9 @@ def stream_1x2_upsert(spark: SparkSession, pages: DataFrame, folder: str,
     out = os.path.join(folder, "prices")
     run_to_end(prices.writeStream.outputMode("update")
                .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-               .foreachBatch(lambda df, bid: upsert_version(df, bid, out, ["match_id"], "_removed")))
-    return latest_version(spark, out, prices.schema).select("match_id", "bet_1", "bet_x", "bet_2")
+               .foreachBatch(lambda df, batch: append_changes(df, batch, out)))
+    held = current_rows(spark, out, prices.schema, ["match_id"])
+    return held.filter(~F.col("_removed")).select("match_id", "bet_1", "bet_x", "bet_2")
 
 
 def stream_1x2_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,8 +226,8 @@ def stream_outcome_counts(spark: SparkSession, rows: DataFrame, folder: str) ->
     out = os.path.join(folder, "kept")
     run_to_end(best.writeStream.outputMode("update")
                .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-               .foreachBatch(lambda df, bid: upsert_version(df, bid, out, ["match_id"])))
-    kept = latest_version(spark, out, best.schema)
+               .foreachBatch(lambda df, batch: append_changes(df, batch, out)))
+    kept = current_rows(spark, out, best.schema, ["match_id"])
     w = outcome("goals_1", "goals_2")
     return kept.groupBy("season", "league").agg(
         F.count(F.lit(1)).alias("matches"), F.count_if(w == 1).alias("home_wins"),
