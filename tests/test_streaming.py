@@ -87,6 +87,13 @@ def test_error_counts_survive_a_restart_and_a_log_without_failures(spark, tmp_pa
     got = streams.stream_error_entries(spark, _stream_from(spark, "scrape_log", source), state)
     want = scrape.parse_error_log(log).groupBy("log_file", "stage").agg(F.count(F.lit(1)), F.count_distinct("match_id"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    # Without its last commit the stream runs the last batch again, as after a crash.
+    last = max((tmp_path / "state/checkpoint/commits").glob("[0-9]*"), key=lambda f: int(f.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink()
+    again = streams.stream_error_entries(spark, _stream_from(spark, "scrape_log", source), state)
+    assert last.exists()
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_a_table_stored_as_a_folder_behind_a_url_is_read(spark, tmp_path):
