@@ -434,13 +434,14 @@ SELECT * FROM ({_line_union_sql()}) u WHERE odds > 0
 """
 
 
-def settle_line_bets(matches_df: DataFrame, market: str) -> DataFrame:
+def settle_line_bets(matches_df: DataFrame, market: str, mirror_away_line: bool = False) -> DataFrame:
     """Settle the 'total' or 'handicap' prices of every match with both goals.
 
     Over wins if the total exceeds the line, under if it is below; a total on
     the line loses both. A handicap side wins if its goals plus the line
     exceed the opponent's; the stored line is added with the same sign to
-    either side. Nothing is refunded.
+    either side, or with the opposite sign to the away side if
+    `mirror_away_line`. Nothing is refunded.
     """
     long = matches_df.select(
         "match_id", "season", "goals_1", "goals_2", F.inline(_market_structs(matches_df.columns))
@@ -451,7 +452,7 @@ def settle_line_bets(matches_df: DataFrame, market: str) -> DataFrame:
     if market == "total":
         won = F.when(side == "over", total > line).otherwise(total < line)
     else:
-        won = F.when(side == "1", g1 + line > g2).otherwise(g2 + line > g1)
+        won = F.when(side == "1", g1 + line > g2).otherwise(g2 + (-line if mirror_away_line else line) > g1)
     return long.withColumn("won", won).withColumn("profit", _profit(F.col("won"), F.col("odds")))
 
 

@@ -65,14 +65,16 @@ FROM m
 """
 
 
-def null_invalid_odds(matches_df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def null_invalid_odds(matches_df: DataFrame, columns: list[str] | None = None,
+                      zero_is_missing: bool = True) -> DataFrame:
     """Prices not greater than 0 (sentinels -1 and 0) become null.
 
     By default every bet_* column is cleaned, so a written table never
-    carries a sentinel.
+    carries a sentinel. Without `zero_is_missing` a price of 0 stays.
     """
     columns = [c for c in matches_df.columns if c.startswith("bet_")] if columns is None else columns
-    return matches_df.withColumns({c: positive_or_null(c) for c in columns})
+    return matches_df.withColumns({
+        c: positive_or_null(c) if zero_is_missing else F.when(F.col(c) >= 0, F.col(c)) for c in columns})
 
 
 def null_invalid_odds_job(spark: SparkSession, tables_dir: str) -> DataFrame:

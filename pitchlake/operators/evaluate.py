@@ -75,12 +75,14 @@ FROM j GROUP BY model, threshold
 # -------------------------------------------------------------------- labels
 
 
-def goals_to_label(preds: DataFrame, t: float = 0.4) -> DataFrame:
-    """Predicted label with a draw margin t; true label with no margin."""
+def goals_to_label(preds: DataFrame, t: float = 0.4, threshold_truth: bool = False) -> DataFrame:
+    """Predicted label with a draw margin t; true label with no margin, or with
+    the same one if `threshold_truth`."""
+    margin = t if threshold_truth else 0.0
     return preds.select(
         "model", "match_id",
         margin_label("pred_1", "pred_2", t).alias("predicted_label"),
-        margin_label(F.col("goals_1").cast("double"), F.col("goals_2").cast("double"), 0.0).alias("true_label"),
+        margin_label(F.col("goals_1").cast("double"), F.col("goals_2").cast("double"), margin).alias("true_label"),
     )
 
 

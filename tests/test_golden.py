@@ -224,3 +224,15 @@ def test_league_table_is_the_final_one(spark):
     ])
     got = {r.team: (r.points, r.rank) for r in features.league_table(accepted_matches(df)).collect()}
     assert got == {"A": (3, 2), "B": (0, 4), "C": (4, 1), "D": (1, 3)}
+
+
+def test_options_for_margins_lines_and_zero_prices(spark):
+    preds = spark.createDataFrame([("a", "m", 1, 0, 1.0, 0.0)], MODEL_PREDICTIONS_SCHEMA)
+    assert evaluate.goals_to_label(preds, 1.0, threshold_truth=True).first().true_label == "team_0"
+    match = spark.createDataFrame([("m", "s", 1, 1, 2.0, 3.0)], "match_id string, season string, goals_1 int, goals_2 int, "
+                                  "bet_handicap_p1_1 double, bet_handicap_p1_2 double")
+    for mirror, away_wins in ((False, True), (True, False)):
+        settled = betting.settle_line_bets(match, "handicap", mirror_away_line=mirror).collect()
+        assert {r.side: r.won for r in settled} == {"1": True, "2": away_wins}
+    prices = spark.createDataFrame([(0.0, -1.0, 2.5)], "bet_1 double, bet_x double, bet_2 double")
+    assert tuple(cleaning.null_invalid_odds(prices, zero_is_missing=False).first()) == (0.0, None, 2.5)
