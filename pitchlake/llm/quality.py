@@ -70,9 +70,10 @@ def shares(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def labelled_shares(docs: DataFrame, labels: DataFrame, most: int) -> list:
-    """(label, places, shares) of at most `most` labelled texts, chosen by a hash of doc_id."""
-    chosen = labels.where("doc_id is not null and label is not null").dropDuplicates(["doc_id"]).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(most)
+    """(label, places, shares) of at most `most` labelled texts, chosen by a hash of doc_id. If labels of one id differ,
+    the smallest counts."""
+    chosen = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(
+        F.min("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
 
     def prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +99,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> QualityMode
 
 def score(docs: DataFrame, model: QualityModel, text_col: str = "text", into: str = "score") -> DataFrame:
     """Add `into`, the probability (0 to 1) that a whole text has label 1. Null and empty texts get the score of a text
-    without n-grams."""
+    without n-grams; repeated rows are scored each by itself."""
     weights = model.weights(slice(None)).astype(np.float32)
     sent = docs.sparkSession.sparkContext.broadcast(weights)
 

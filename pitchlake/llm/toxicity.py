@@ -7,13 +7,16 @@ P(grade > k) = logistic(s - threshold k). The expected severity is their sum.
 Features are the distinct lower-cased words of the whole text and their beginnings,
 which catch inflected forms. Only features that labelled texts show to go with
 toxicity, or against it, get a weight, so long clean texts do not add up to a high score.
+
+Labels only say whether a text is toxic. Toxic texts are therefore graded by how many
+features they hold that speak for toxicity, so severity mostly tells how much of that
+a text holds.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.session import checkpointed
+
 GRADES = 4
 # A text counts as toxic from this chance on: one clear insult in a long text is enough.
 TOXIC_FROM = 0.2
@@ -57,21 +62,6 @@ def signature(text: str) -> int:
                default=zlib.crc32(text.encode()))
 
 
-def telling_features(texts: list[str], toxic: np.ndarray, clear: float = 25.0, most: int = 20_000) -> dict[str, bool]:
-    """Features whose share of toxic texts differs clearly from that of all texts (a likelihood ratio over `clear`, the
-    clearest `most` of them), and whether they speak for toxicity."""
-    counts = [Counter(), Counter()]
-    for text, label in zip(texts, toxic, strict=True):
-        counts[label].update(features(text))
-    share = toxic.mean()
-    ratio = {}
-    for f in counts[1].keys() | {f for f, n in counts[0].items() if n > clear}:
-        a, b = counts[1][f], counts[0][f]
-        ratio[f] = 2 * sum(n * np.log(n / (a + b) / of) for n, of in ((a, share), (b, 1 - share)) if n)
-    found = sorted((f for f, r in ratio.items() if r > clear), key=lambda f: (-ratio[f], f))[:most]
-    return {f: counts[1][f] > share * (counts[0][f] + counts[1][f]) for f in found}
-
-
 def grades(found: list[set[str]], toxic: np.ndarray, telling: dict[str, bool]) -> np.ndarray:
     """Grades of labelled texts: 0 if clean; toxic ones by how many features they hold that speak for toxicity, cut
     into equal shares."""
@@ -80,21 +70,18 @@ def grades(found: list[set[str]], toxic: np.ndarray, telling: dict[str, bool]) -
     return np.where(toxic == 1, 1 + np.searchsorted(cuts, counts, side="left"), 0)
 
 
-def fit(texts: list[str], toxic: list[int], steps: int = 600, rate: float = 0.1, l2: float = 1e-5) -> ToxicityModel:
-    """Fit thresholds and weights by gradient steps on the likelihood, over one text of each group of near copies.
-    Without toxic texts nothing is ever toxic."""
-    one_each = {signature(text): (text, y) for text, y in zip(texts, toxic, strict=True)}
-    texts, label = [text for text, _ in one_each.values()], np.array([y for _, y in one_each.values()], np.int64)
+def fit(found: list[set[str]], toxic: list[int], telling: dict[str, bool], steps: int = 600, rate: float = 0.1,
+        l2: float = 1e-5) -> ToxicityModel:
+    """Fit thresholds and the weights of `telling` features (true: speaks for toxicity) by gradient steps on the
+    likelihood. `found` holds those of each text. Without toxic texts nothing is ever toxic."""
+    label = np.array(toxic, np.int64)
     if not label.any():
         return ToxicityModel({}, np.full(GRADES - 1, 35.0))
-    telling = telling_features(texts, label)
-    found = [features(text) & telling.keys() for text in texts]
     grade = grades(found, label, telling)
     number = {f: i for i, f in enumerate(telling)}
     held = [[number[f] for f in some] for some in found]
     row = np.repeat(np.arange(len(held)), [len(h) for h in held])
     column = np.array([i for h in held for i in h], np.int64)
-    above = grade[:, None] > np.arange(GRADES - 1)
     # Parameters: weights, the first threshold, and the logarithms of the steps between thresholds.
     theta = np.concatenate([np.zeros(len(number)), [2.0], np.zeros(GRADES - 2)])
     first, second = np.zeros_like(theta), np.zeros_like(theta)
@@ -119,21 +106,51 @@ def fit(texts: list[str], toxic: list[int], steps: int = 600, rate: float = 0.1,
     return ToxicityModel(dict(zip(number, theta.tolist(), strict=False)), cut)
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 8_000) -> ToxicityModel:
-    """Fit on at most `most` labelled texts, chosen by a hash of doc_id, a quarter of them toxic if there are so many.
-    `labels` has doc_id and toxic (0 or 1)."""
-    known = labels.where("doc_id is not null and toxic is not null").dropDuplicates(["doc_id"])
+def labelled_features(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """(signature, toxic, features) of at most `most` labelled texts, a quarter of them toxic if there are so many; one
+    text of each group of near copies with the same label. If labels of one id differ, it is toxic."""
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64("doc_id")
     chosen = known.where("toxic = 1").orderBy(order, "doc_id").limit(most // 4).unionByName(
         known.where("toxic = 0").orderBy(order, "doc_id").limit(most - most // 4))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
-    held = rows.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic").toArrow().sort_by("doc_id")
-    return fit(held["text"].to_pylist(), held["toxic"].to_pylist())
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+    def prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [t or "" for t in batch["text"].to_pylist()]
+            yield pa.record_batch({"toxic": batch["toxic"].cast(pa.int32()),
+                                   "signature": pa.array(map(signature, held), pa.int64()),
+                                   "features": pa.array([sorted(features(t)) for t in held], pa.list_(pa.string()))})
+
+    rows = texts.mapInArrow(prepared, "toxic int, signature long, features array<string>")
+    return rows.groupBy("signature", "toxic").agg(F.max("features").alias("features"))
+
+
+def train(docs: DataFrame, labels: DataFrame, most: int = 8_000, clear: float = 25.0) -> ToxicityModel:
+    """Fit on at most `most` texts of `docs` that `labels` (doc_id, toxic 0 or 1) marks, chosen by a hash of doc_id.
+
+    A feature gets a weight if its share of toxic texts differs clearly from that of all texts: by a likelihood ratio
+    over `clear`. Texts stay on the executors; only these features of each text reach the driver."""
+    rows = checkpointed(labelled_features(docs, labels, most))
+    texts, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not toxic:
+        return fit([], [], {})
+    share = toxic / texts
+    single = rows.select("signature", "toxic", F.explode("features").alias("feature"))
+    a, b = F.col("toxic_texts"), F.col("clean_texts")
+    ratio = sum(2 * F.when(n > 0, n * F.log(n / (a + b) / of)).otherwise(0) for n, of in ((a, share), (b, 1 - share)) if of)
+    telling = checkpointed(single.groupBy("feature").agg(
+        F.sum("toxic").alias("toxic_texts"), F.sum(1 - F.col("toxic")).alias("clean_texts")).where(ratio > clear).select(
+        "feature", (a > share * (a + b)).alias("speaks_for")))
+    held = rows.select("signature", "toxic").join(single.join(telling, "feature").groupBy("signature", "toxic").agg(
+        F.collect_list("feature").alias("found")), ["signature", "toxic"], "left").orderBy("signature", "toxic").toArrow()
+    return fit([set(found or ()) for found in held["found"].to_pylist()], held["toxic"].to_pylist(),
+               dict(sorted(map(tuple, telling.collect()))))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add `severity` (expected grade, 0 to GRADES - 1) and `toxic_chance` (that the grade is above 0) of each whole
-    text. Null and empty texts are scored like a text without any known feature."""
+    text. Null and empty texts are scored like a text without any known feature, repeated rows each by itself."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<double>")
