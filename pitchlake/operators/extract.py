@@ -65,34 +65,42 @@ def _current(extracted: DataFrame, pages: DataFrame, tab: str) -> DataFrame:
 # -------------------------------------------------------------------- header
 
 
-def header_parts(pages: DataFrame) -> DataFrame:
-    """Per fetch: the raw header fields (null when a part is missing)."""
-    h = F.col("html")
+def header_fields(h: Column) -> dict[str, Column]:
+    """The header's fields by name (null when a part is missing)."""
     competition = H.strip_tags(H.first_text(h, H.COMPETITION))
     after = F.substring_index(competition, ":", -1)
     round_text = F.substring_index(after, "-", -1)
     tokens = F.filter(F.split(F.trim(round_text), r"\s+"), lambda t: t.rlike("^[0-9]+$"))
-    return pages.select(
-        "fetch_id", "match_id", "tab", "url",
-        parse_kickoff(F.trim(H.first_text(h, H.KICKOFF))).alias("kickoff"),
-        competition.alias("competition"),
-        F.trim(F.substring_index(competition, ":", 1)).alias("country"),
-        F.trim(F.substring_index(after, "-", 1)).alias("league"),
-        F.get(tokens, 0).try_cast("int").alias("turn"),
-        F.trim(H.first_text(h, H.HOME_NAME)).alias("team_1"),
-        F.trim(H.first_text(h, H.AWAY_NAME)).alias("team_2"),
-        F.trim(H.first_text(h, H.SCORE)).try_cast("int").alias("goals_1"),
-        F.trim(F.when(h.rlike(H.SCORE), F.regexp_extract(h, H.SCORE, 2))).try_cast("int").alias("goals_2"),
-    )
+    return {
+        "kickoff": parse_kickoff(F.trim(H.first_text(h, H.KICKOFF))),
+        "competition": competition,
+        "country": F.trim(F.substring_index(competition, ":", 1)),
+        "league": F.trim(F.substring_index(after, "-", 1)),
+        "turn": F.get(tokens, 0).try_cast("int"),
+        "team_1": F.trim(H.first_text(h, H.HOME_NAME)),
+        "team_2": F.trim(H.first_text(h, H.AWAY_NAME)),
+        "goals_1": F.trim(H.first_text(h, H.SCORE)).try_cast("int"),
+        "goals_2": F.trim(F.when(h.rlike(H.SCORE), F.regexp_extract(h, H.SCORE, 2))).try_cast("int"),
+    }
+
+
+def header_parts(pages: DataFrame) -> DataFrame:
+    """Per fetch: the raw header fields."""
+    return pages.select("fetch_id", "match_id", "tab", "url",
+                        *[c.alias(name) for name, c in header_fields(F.col("html")).items()])
 
 
 HEADER_COLUMNS = ["fetch_id", "match_id", "kickoff", "country", "league", "turn",
                   "team_1", "team_2", "goals_1", "goals_2"]
 
 
+# A header without one of these counts as failed.
+NEEDED_IN_HEADER = ("kickoff", "competition", "team_1", "team_2", "goals_1", "goals_2", "turn")
+
+
 def _header_complete() -> Column:
     c = F.lit(True)
-    for name in ("kickoff", "competition", "team_1", "team_2", "goals_1", "goals_2", "turn"):
+    for name in NEEDED_IN_HEADER:
         c = c & F.col(name).isNotNull()
     return c
 
@@ -121,9 +129,8 @@ def extract_header_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------- stats
 
 
-def stat_rows(pages: DataFrame) -> DataFrame:
-    """Every named statistic of every stats page, one row per statistic:
-    (fetch_id, match_id, stat, home, away); a repeated label keeps its last row."""
+def stat_values(html: Column) -> Column:
+    """Every named statistic of a stats page (stat, home, away); a repeated label keeps its last row."""
     mapping = F.create_map(*[F.lit(x) for kv in STAT_LABELS.items() for x in kv])
 
     def parse(row: Column) -> Column:
@@ -135,10 +142,14 @@ def stat_rows(pages: DataFrame) -> DataFrame:
             F.trim(F.when(n == 2, F.get(values, 1)).otherwise(F.get(values, 2))).alias("away"),
             n.isin(2, 3).alias("ok"))
 
-    parsed = F.transform(H.split_after(F.col("html"), H.STAT_ROW), parse)
-    named = F.filter(parsed, lambda x: x["ok"] & x["stat"].isNotNull())
+    parsed = F.transform(H.split_after(html, H.STAT_ROW), parse)
+    return last_per_key(F.filter(parsed, lambda x: x["ok"] & x["stat"].isNotNull()), "stat")
+
+
+def stat_rows(pages: DataFrame) -> DataFrame:
+    """The statistics of every stats page, one row per statistic."""
     return pages.filter(F.col("tab") == "stats").select(
-        "fetch_id", "match_id", F.inline(last_per_key(named, "stat"))).select(
+        "fetch_id", "match_id", F.inline(stat_values(F.col("html")))).select(
         "fetch_id", "match_id", "stat", "home", "away")
 
 
@@ -158,12 +169,17 @@ def extract_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 _DIGIT_FORMATION = r"^\d+(\s*-\s*\d+)+$"
 
 
-def formations_of(pages: DataFrame) -> DataFrame:
-    spans = F.transform(F.regexp_extract_all(F.col("html"), F.lit(H.FORMATION_SPAN), 1), lambda s: F.trim(s))
+def formation_pair(html: Column) -> tuple[Column, Column]:
+    """Home and away formation of a lineups page."""
+    spans = F.transform(F.regexp_extract_all(html, F.lit(H.FORMATION_SPAN), 1), lambda s: F.trim(s))
     second_is_formation = F.get(spans, 1).rlike(_DIGIT_FORMATION)
-    f2 = F.when(second_is_formation, F.get(spans, 1)).otherwise(F.get(spans, 2))
+    return F.get(spans, 0), F.when(second_is_formation, F.get(spans, 1)).otherwise(F.get(spans, 2))
+
+
+def formations_of(pages: DataFrame) -> DataFrame:
+    home, away = formation_pair(F.col("html"))
     return pages.filter(F.col("tab") == "lineups").select(
-        "fetch_id", "match_id", F.get(spans, 0).alias("formation_1"), f2.alias("formation_2")
+        "fetch_id", "match_id", home.alias("formation_1"), away.alias("formation_2")
     ).filter(F.col("formation_1").isNotNull() & F.col("formation_2").isNotNull())
 
 
@@ -180,8 +196,9 @@ def extract_formations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_formations(tables.match_pages(spark, tables_dir))
 
 
-def line_ratings_of(pages: DataFrame) -> DataFrame:
-    sections = F.split(F.col("html"), H.SECTION_START)
+def line_ratings(html: Column) -> Column:
+    """Ratings per side and pitch line of a lineups page: (side, line, ratings)."""
+    sections = F.split(html, H.SECTION_START)
     formations = F.slice(sections, 2, F.greatest(F.size(sections), F.lit(1)))
 
     def lines(side: int, of_side: Column) -> Column:
@@ -195,10 +212,12 @@ def line_ratings_of(pages: DataFrame) -> DataFrame:
     home = lines(1, F.filter(formations, lambda s: ~s.rlike(H.AWAY_SECTION)))
     away = lines(2, F.filter(formations, lambda s: s.rlike(H.AWAY_SECTION)))
     none = F.array().cast("array<struct<side:int,line:int,ratings:string>>")
-    # Only the extracted lines move between tasks, never the page.
+    return F.concat(F.coalesce(home, none), F.coalesce(away, none))
+
+
+def line_ratings_of(pages: DataFrame) -> DataFrame:
     return pages.filter(F.col("tab") == "lineups").select(
-        "fetch_id", "match_id", F.inline(F.concat(F.coalesce(home, none), F.coalesce(away, none)))
-    ).dropDuplicates(["fetch_id", "match_id", "side", "line"])
+        "fetch_id", "match_id", F.inline(line_ratings(F.col("html"))))
 
 
 def extract_line_ratings(pages: DataFrame) -> DataFrame:
@@ -249,19 +268,24 @@ def extract_1x2_odds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_1x2_odds(tables.match_pages(spark, tables_dir))
 
 
-def double_chance_of(pages: DataFrame, bookmaker: str = BOOKMAKER) -> DataFrame:
-    rows = bookmaker_rows(F.col("html"), bookmaker)
-    last = F.when(F.size(rows) > 0, F.regexp_extract_all(F.element_at(rows, -1), F.lit(H.ODD_CELL), 0))
-    picked = pages.filter(F.col("tab") == "double_chance").select("fetch_id", "match_id", last.alias("c")).filter(
-        F.col("c").isNotNull())
+def double_chance_prices(html: Column, bookmaker: str = BOOKMAKER) -> Column:
+    """1X, 12 and X2 of the bookmaker's last row, or null without one."""
+    rows = bookmaker_rows(html, bookmaker)
 
-    def price(i: int) -> Column:
-        cell = F.get(F.col("c"), i)
+    def price(cell: Column) -> Column:
         text = F.regexp_extract(cell, ">([^<]*)<", 1)
         return F.when(cell.startswith("<a"), _number(text)).otherwise(F.lit(0.0))
 
-    return picked.select("fetch_id", "match_id", price(0).alias("bet_1x"), price(1).alias("bet_12"),
-                         price(2).alias("bet_x2"))
+    cells = F.slice(F.concat(F.regexp_extract_all(F.element_at(rows, -1), F.lit(H.ODD_CELL), 0),
+                             F.array_repeat(F.lit(""), 3)), 1, 3)
+    return F.when(F.size(rows) > 0, F.transform(cells, price))
+
+
+def double_chance_of(pages: DataFrame, bookmaker: str = BOOKMAKER) -> DataFrame:
+    c = double_chance_prices(F.col("html"), bookmaker)
+    return pages.filter(F.col("tab") == "double_chance").select("fetch_id", "match_id", c.alias("c")).filter(
+        F.col("c").isNotNull()).select("fetch_id", "match_id", *[
+            F.col("c")[i].alias(name) for i, name in enumerate(("bet_1x", "bet_12", "bet_x2"))])
 
 
 def extract_double_chance_odds(pages: DataFrame, bookmaker: str = BOOKMAKER) -> DataFrame:
@@ -274,9 +298,9 @@ def extract_double_chance_odds_job(spark: SparkSession, tables_dir: str) -> Data
     return extract_double_chance_odds(tables.match_pages(spark, tables_dir))
 
 
-def line_odds_of(pages: DataFrame, tab: str, bookmaker: str = BOOKMAKER) -> DataFrame:
-    """Per fetch and line: the first two prices (-1 when absent); the last row
-    of a repeated line wins."""
+def line_odds(html: Column, bookmaker: str = BOOKMAKER) -> Column:
+    """Per line of an odds page the first two prices (line, p1, p2; -1 when absent); the last row of a repeated line
+    wins."""
 
     def parse(r: Column) -> Column:
         line = F.trim(F.coalesce(H.first_text(r, H.LINE_VALUE_NEW), H.first_text(r, H.LINE_VALUE_OLD)))
@@ -285,9 +309,14 @@ def line_odds_of(pages: DataFrame, tab: str, bookmaker: str = BOOKMAKER) -> Data
                         F.coalesce(_number(F.get(prices, 0)), F.lit(-1.0)).alias("p1"),
                         F.coalesce(_number(F.get(prices, 1)), F.lit(-1.0)).alias("p2"))
 
-    parsed = F.filter(F.transform(bookmaker_rows(F.col("html"), bookmaker), parse), lambda x: x["line"].isNotNull())
+    parsed = F.filter(F.transform(bookmaker_rows(html, bookmaker), parse), lambda x: x["line"].isNotNull())
+    return last_per_key(parsed, "line")
+
+
+def line_odds_of(pages: DataFrame, tab: str, bookmaker: str = BOOKMAKER) -> DataFrame:
     return pages.filter(F.col("tab") == tab).select(
-        "fetch_id", "match_id", F.inline(last_per_key(parsed, "line"))).select("fetch_id", "match_id", "line", "p1", "p2")
+        "fetch_id", "match_id", F.inline(line_odds(F.col("html"), bookmaker))).select(
+        "fetch_id", "match_id", "line", "p1", "p2")
 
 
 def extract_total_odds(pages: DataFrame, bookmaker: str = BOOKMAKER) -> DataFrame:
