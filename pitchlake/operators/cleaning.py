@@ -208,12 +208,13 @@ def select_model_columns(clean: DataFrame) -> DataFrame:
 
 def filter_matches(df: DataFrame, odds_column: str | None = None, odds_min: float | None = None,
                    odds_max: float | None = None, league: str | None = None,
-                   excluded_leagues: DataFrame | None = None, match_id: str | None = None) -> DataFrame:
+                   excluded_leagues: DataFrame | None = None, match_ids: DataFrame | list[str] | None = None) -> DataFrame:
     """The filters the analyses apply before betting or modelling.
 
     Inclusive odds bounds on one price column, one league, an exclusion list
     given as data (a DataFrame with a `league` column, applied as an anti
-    join that keeps matches whose league is null), and one id. All are plain
+    join that keeps matches whose league is null), and a choice of ids, as a
+    list or, if long, a DataFrame with a `match_id` column. All are plain
     predicates or joins, so Spark pushes them into the scan or a broadcast
     join as it sees fit.
     """
@@ -225,6 +226,8 @@ def filter_matches(df: DataFrame, odds_column: str | None = None, odds_min: floa
         df = df.filter(F.col("league") == league)
     if excluded_leagues is not None:
         df = df.join(excluded_leagues.select("league").distinct(), "league", "left_anti")
-    if match_id is not None:
-        df = df.filter(F.col("match_id") == match_id)
+    if isinstance(match_ids, list):
+        df = df.filter(F.col("match_id").isin(match_ids))
+    elif match_ids is not None:
+        df = df.join(match_ids.select("match_id"), "match_id", "left_semi")
     return df

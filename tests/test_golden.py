@@ -210,7 +210,19 @@ def test_filter_matches_keeps_null_leagues_on_exclusion(spark):
     excluded = spark.createDataFrame([("L2",)], "league string")
     out = cleaning.filter_matches(df, "bet_1", 1.5, 3.0, excluded_leagues=excluded)
     assert sorted(r.match_id for r in out.collect()) == ["a", "c"]
-    assert [r.match_id for r in cleaning.filter_matches(df, league="L1", match_id="d").collect()] == ["d"]
+    assert [r.match_id for r in cleaning.filter_matches(df, league="L1", match_ids=["d"]).collect()] == ["d"]
+    some = df.filter("match_id in ('a', 'd')")
+    for chosen in (["a", "d", "unknown"], some.unionByName(some)):
+        assert sorted(r.match_id for r in cleaning.filter_matches(df, match_ids=chosen).collect()) == ["a", "d"]
+    assert cleaning.filter_matches(df, match_ids=[]).count() == 0
+
+
+def test_model_columns_are_dropped_and_renamed(spark):
+    names = ["match_id", "goals_1", "red_cards_2", "free_kicks_1", "team_1_formation", "team_1_line_0", "bet_1",
+             "bet_above_2_5", "bet_handicap_0_1", "label", "team_1"]
+    row = spark.createDataFrame([tuple(range(len(names)))], names)
+    got = cleaning.select_model_columns(row).first().asDict()
+    assert got == {"match_id": 0, "goals_team_1": 1, "red_cards_team_2": 2, "formation_team_1": 4, "bet_1": 6, "team_1": 10}
 
 
 def test_league_table_is_the_final_one(spark):
