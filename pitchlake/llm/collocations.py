@@ -9,6 +9,7 @@ are compacted into paths, which hold long repeated passages as one row each.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,10 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 MARKS = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ")
 EMPTY, END = 0, 1
 WORDS_AT_ONCE = 2_000_000
+RUNS_AT_ONCE = 3_000_000
+# Nodes are dealt to at least so many buckets, and to one more for each so many texts.
+BUCKETS, TEXTS_PER_BUCKET = 1024, 2000
+RUNS = pa.schema({"node": pa.string(), "next": pa.string(), "n": pa.int64()})
 PATH_EDGES = 1000
 
 
@@ -36,49 +41,125 @@ class WordNumbers(dict):
         return number
 
 
-def counted_runs(lang: str, numbers: np.ndarray, words: pa.Array) -> pa.RecordBatch:
-    """Counts of the runs of `LONGEST` words from every word on; runs that meet the end of a piece are shorter."""
+def summed(runs: pa.Table) -> pa.Table:
+    return runs.group_by(["node", "next"]).aggregate([("n", "sum")]).rename_columns(["node", "next", "n"])
+
+
+def counted_runs(lang: str, numbers: np.ndarray, words: pa.Array, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Counts of the runs of `LONGEST` words from every word on, as a node and the word after it, packed by a hash of
+    the node. Runs that meet the end of a piece are shorter."""
     numbers = np.concatenate([numbers[numbers != EMPTY], np.full(LONGEST, END)])
     run, inside = {}, np.ones(len(numbers) - LONGEST, bool)
     for i in range(LONGEST):
         at = numbers[i:i - LONGEST]
         inside = inside & (at != END)
-        run[f"w{i}"] = pa.array(at, mask=~inside)
-    table = pa.table(run).filter(pc.is_valid(run["w0"])).group_by(list(run)).aggregate([([], "count_all")])
-    parts = [words.take(table[w].combine_chunks()) for w in run]
-    phrase = pc.binary_join_element_wise(*parts, pa.scalar(b" "), null_handling="skip").cast(pa.string())
-    length = sum((pc.cast(pc.is_valid(p), pa.int32()).to_numpy(zero_copy_only=False) for p in parts))
-    return pa.record_batch({"lang": pa.repeat(lang, len(phrase)), "phrase": phrase, "words": pa.array(length),
-                            "n": table["count_all"].combine_chunks()})
-
-
-def longest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, text) to (lang, phrase, words, n), counted over some millions of words at a time."""
-    held, waiting, known = {}, 0, WordNumbers({b"": EMPTY, b"\n": END})
-
-    def counted() -> Iterator[pa.RecordBatch]:
-        words = pa.array(list(known), pa.binary())
-        for lang, numbers in held.items():
-            yield counted_runs(lang, np.concatenate(numbers), words)
-
-    for batch in batches:
-        for lang, text in zip(batch[0].to_pylist(), batch[1].cast(pa.binary()).to_pylist(), strict=True):
-            split = (text.lower().translate(MARKS) + b"\n").replace(b"\n", b" \n ").split(b" ")
-            held.setdefault(lang, []).append(np.fromiter(map(known.__getitem__, split), np.int32, len(split)))
-            waiting += len(split)
-            if waiting > WORDS_AT_ONCE:
-                yield from counted()
-                held, waiting, known = {}, 0, WordNumbers({b"": EMPTY, b"\n": END})
-    yield from counted()
-
-
-def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
-    """(lang, phrase, words, n) of all phrases of up to `LONGEST` words that occur at least `least` times within pieces,
-    and of the empty phrase, which counts all words."""
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    counts = texts.mapInArrow(longest_runs, "lang string, phrase string, words int, n long").groupBy(
-        "lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    for words in range(LONGEST, 0, -1):
+        run[f"w{i}"] = np.where(inside, at, END)
+    table = pa.table(run).filter(pa.array(run["w0"] != END)).group_by(list(run)).aggregate([([], "count_all")])
+    first, second, third = (table[w].to_numpy() for w in run)
+    bucket = (hashes[first] * np.uint64(0x9E3779B97F4A7C15) + hashes[second] >> np.uint64(20)) % np.uint64(buckets)
+    order = np.lexsort((second, first, bucket))
+    first, second, third = (words.take(pa.array(w[order])) for w in (first, second, third))
+    nodes = pc.binary_join_element_wise(first, second, pa.scalar(b" "), null_handling="skip").cast(pa.string())
+    runs = pa.record_batch([nodes, third.cast(pa.string()), table["count_all"].combine_chunks().take(pa.array(order))],
+                           schema=RUNS)
+    found, starts = np.unique(bucket[order], return_index=True)
+    packed = [runs.slice(a, b - a).serialize() for a, b in zip(starts, np.append(starts, len(order))[1:], strict=True)]
+    return pa.record_batch({
+        "lang": pa.repeat(lang, len(found)), "bucket": pa.array(found.astype(np.int32)),
+        "size": pa.array([p.size for p in packed], pa.int32()),
+        "runs": pa.array([pa.compress(p, "zstd", asbytes=True) for p in packed], pa.binary())})
+
+
+def longest_runs(buckets: int):
+    """(lang, text) to packed runs, counted over some millions of words at a time."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting, known = {}, 0, WordNumbers({b"": EMPTY, b"\n": END})
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            hashes = np.fromiter(map(zlib.crc32, known), np.uint64, len(known))
+            words = pa.array([None if w == b"\n" else w for w in known], pa.binary())
+            for lang, numbers in held.items():
+                yield counted_runs(lang, np.concatenate(numbers), words, hashes, buckets)
+
+        for batch in batches:
+            for lang, text in zip(batch[0].to_pylist(), batch[1].cast(pa.binary()).to_pylist(), strict=True):
+                split = (text.lower().translate(MARKS) + b"\n").replace(b"\n", b" \n ").split(b" ")
+                held.setdefault(lang, []).append(np.fromiter(map(known.__getitem__, split), np.int32, len(split)))
+                waiting += len(split)
+                if waiting > WORDS_AT_ONCE:
+                    yield from counted()
+                    held, waiting, known = {}, 0, WordNumbers({b"": EMPTY, b"\n": END})
+        yield from counted()
+
+    return runs
+
+
+def node_flow(least: int, most: int):
+    """Packed runs, sorted by language and bucket, to (lang, phrase, words, n, open).
+
+    Phrases of two words and more come with their whole counts, if these reach `least`; single words with the part of
+    their count that the bucket knows. The runs of a bucket with over `most` different ones are passed on as they are,
+    marked open."""
+
+    def phrases(lang: str, found: list[tuple[pa.Array, pa.Array, int]], is_open: bool) -> pa.RecordBatch:
+        return pa.record_batch({
+            "lang": pa.repeat(lang, sum(len(n) for _, n, _ in found)),
+            "phrase": pa.concat_arrays([p for p, _, _ in found]),
+            "words": pa.array(np.repeat([w for _, _, w in found], [len(n) for _, n, _ in found]), pa.int32()),
+            "n": pa.concat_arrays([n for _, n, _ in found]),
+            "open": pa.repeat(is_open, sum(len(n) for _, n, _ in found))})
+
+    def whole_runs(runs: pa.Table) -> tuple[pa.Array, pa.Array]:
+        text = pc.binary_join_element_wise(runs["node"], runs["next"], " ").combine_chunks()
+        return text, runs["n"].combine_chunks()
+
+    def open_runs(lang: str, runs: pa.Table) -> pa.RecordBatch:
+        ended, pair = pc.is_null(runs["next"]), pc.match_substring(runs["node"], " ")
+        short = [(part["node"].combine_chunks(), part["n"].combine_chunks(), words) for part, words in (
+            (runs.filter(pc.and_(ended, pc.invert(pair))), 1), (runs.filter(pc.and_(ended, pair)), 2))]
+        return phrases(lang, [*short, (*whole_runs(runs.filter(pc.invert(ended))), LONGEST)], True)
+
+    def counted(lang: str, runs: pa.Table) -> pa.RecordBatch:
+        longest = runs.filter(pc.and_(pc.is_valid(runs["next"]), pc.greater_equal(runs["n"], least)))
+        nodes = runs.group_by("node").aggregate([("n", "sum")])
+        pairs = nodes.filter(pc.and_(pc.match_substring(nodes["node"], " "), pc.greater_equal(nodes["n_sum"], least)))
+        word = pc.list_element(pc.split_pattern(nodes["node"], " ", max_splits=1), 0)
+        single = pa.table({"word": word, "n": nodes["n_sum"]}).group_by("word").aggregate([("n", "sum")])
+        return phrases(lang, [(single["word"].combine_chunks(), single["n_sum"].combine_chunks(), 1),
+                              (pairs["node"].combine_chunks(), pairs["n_sum"].combine_chunks(), 2),
+                              (*whole_runs(longest), LONGEST)], False)
+
+    def flow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held, waiting, is_open = None, [], 0, False
+        for batch in batches:
+            for i, now in enumerate(zip(batch["lang"].to_pylist(), batch["bucket"].to_pylist(), strict=True)):
+                if now != key:
+                    if held:
+                        runs = summed(pa.concat_tables(held))
+                        yield open_runs(key[0], runs) if is_open else counted(key[0], runs)
+                    key, held, waiting, is_open = now, [], 0, False
+                runs = pa.decompress(batch["runs"][i].as_buffer(), batch["size"][i].as_py(), "zstd")
+                held.append(pa.Table.from_batches([pa.ipc.read_record_batch(runs, RUNS)]))
+                waiting += len(held[-1])
+                if waiting > most:
+                    held = [summed(pa.concat_tables(held))]
+                    waiting = len(held[0])
+                    if is_open or waiting > most // 2:
+                        yield open_runs(key[0], held[0])
+                        held, waiting, is_open = [], 0, True
+        if held:
+            runs = summed(pa.concat_tables(held))
+            yield open_runs(key[0], runs) if is_open else counted(key[0], runs)
+
+    return flow
+
+
+def shortened(runs: DataFrame, least: int) -> DataFrame:
+    """(lang, phrase, words, n) of runs (lang, phrase, words, n) and their beginnings, from the longest on. Phrases of
+    over one word come with their whole counts, if these reach `least`."""
+    counts = runs.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    for words in range(LONGEST, 1, -1):
         shorter = F.struct(F.substring_index("phrase", " ", words - 1).alias("phrase"), F.lit(words - 1).alias("words"))
         same = F.struct("phrase", "words")
         flow = F.when(F.col("words") != words, F.array(same)).when(
@@ -87,6 +168,21 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     return counts
 
 
+def phrase_counts(docs: DataFrame, least: int, most: int = RUNS_AT_ONCE) -> DataFrame:
+    """(lang, phrase, words, n) of all single words and of all phrases of up to `LONGEST` words that occur at least
+    `least` times within pieces of `docs` (lang, text).
+
+    Runs are dealt by their node, so one exchange serves all lengths. A bucket of nodes is counted in memory; one with
+    over `most` different runs is counted by Spark's aggregation instead."""
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    buckets = max(BUCKETS, docs.count() // TEXTS_PER_BUCKET)
+    runs = texts.mapInArrow(longest_runs(buckets), "lang string, bucket int, size int, runs binary")
+    found = checkpointed(runs.repartition("lang", "bucket").sortWithinPartitions("lang", "bucket").mapInArrow(
+        node_flow(least, most), "lang string, phrase string, words int, n long, open boolean"))
+    return found.where("not open").drop("open").unionByName(
+        shortened(found.where("open").drop("open"), least)).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+
+
 def node(phrase: str, first: bool) -> F.Column:
     return F.substring_index(phrase, " ", LONGEST - 1 if first else 1 - LONGEST)
 
@@ -147,7 +243,7 @@ def collocations(docs: DataFrame, least: int = 10, most_within: int = 50, best:
         F.min(F.struct("score", "k", "l", "r")).alias("cut")).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = lowest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
-    total = counts.where("words = 0").select("lang", "n")
+    total = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
     return ranked.join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 

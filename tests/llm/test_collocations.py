@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from pitchlake.llm.collocations import collocations, unary_paths
+from pitchlake.llm.collocations import collocations, phrase_counts, unary_paths
 
 
 def plain_collocations(docs, least, best):
@@ -63,3 +63,12 @@ def test_paths_join_edges_without_a_branch(spark):
     assert got == {(" ".join(line), tuple(range(10, 48))), ("w38 w39 x", (5,)), ("w38 w39 y", (6,)),
                    ("a b a", (7,)), ("b a b", (8,))}
     assert unary_paths(rows.where(F.lit(False))).count() == 0
+
+
+def test_large_buckets_are_counted_alike(spark):
+    """Buckets that hold more runs than a task may keep give the same counts."""
+    rng = random.Random(6)
+    rows = spark.createDataFrame([("en", " ".join(rng.choices("abcdefgh", k=60)) + ".") for _ in range(60)],
+                                 "lang string, text string")
+    small, large = (sorted(map(tuple, phrase_counts(rows, 10, most).collect())) for most in (4, 1000))
+    assert small == large and {r[2] for r in small} == {1, 2, 3}
