@@ -290,20 +290,24 @@ def league_standings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return league_standings(accepted_matches(tables.match_rows(spark, tables_dir)))
 
 
-def previous_match_features(view: DataFrame) -> DataFrame:
-    """Each row's team's previous match, any season or league, strictly earlier.
+def with_previous(view: DataFrame, values: Column) -> DataFrame:
+    """Add `_p`: `values` of each row's team's previous match, any season or league, strictly earlier.
 
     A strict backward as-of join written as a window: within the team's rows
     ordered by kick-off time, a range frame ending one microsecond before the
     current kick-off; `max_by` on (kickoff, match_id) picks the latest and
     breaks equal kick-offs by the larger id, the same on every run.
     """
-    t = view.withColumn("_us", kickoff_micros())
     frame = Window.partitionBy("team").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    return view.withColumn("_us", kickoff_micros()).withColumn(
+        "_p", F.max_by(values, F.struct("_us", "match_id")).over(frame)).drop("_us")
+
+
+def previous_match_features(view: DataFrame) -> DataFrame:
+    """Each row's team's previous match: its id, kick-off, side and opponent."""
     payload = F.struct(F.col("match_id").alias("id"), F.col("kickoff").alias("k"),
                        F.col("side").alias("s"), F.col("opponent").alias("o"))
-    prev = F.max_by(payload, F.struct("_us", "match_id")).over(frame)
-    return t.withColumn("_p", prev).select(
+    return with_previous(view, payload).select(
         "match_id", "side", F.col("_p.id").alias("prev_match_id"), F.col("_p.k").alias("prev_kickoff"),
         F.col("_p.s").alias("prev_side"), F.col("_p.o").alias("prev_opponent"))
 

@@ -197,26 +197,26 @@ def model_table(clean: DataFrame) -> DataFrame:
     2_ away) and of those previous matches' opponents (3_, 4_).
 
     The previous match is a strict as-of lookup over all seasons and
-    leagues; a team without history gets nulls and the row stays.
+    leagues; a team without history gets nulls and the row stays. Each row
+    carries the form values of both sides through that lookup, so nothing is
+    joined back to the form rows.
     """
-    rows = checkpointed(form_rows(clean))
-    values = rows.select("match_id", "side", *FORM_VALUES)
-    prev = features.previous_match_features(
-        rows.select("match_id", "side", "team", "kickoff", "opponent"))
+    values = F.struct(*FORM_VALUES)
+    sides = form_rows(clean).groupBy("match_id", "kickoff").agg(*[
+        F.first(F.when(F.col("side") == side, F.struct("team", values.alias("form"))), ignorenulls=True).alias(f"_{side}")
+        for side in (1, 2)])
+    seen = sides.select("match_id", "kickoff", F.inline(F.array(*[
+        F.struct(F.lit(side).alias("side"), F.col(f"_{side}.team").alias("team"), F.col(f"_{side}.form").alias("own"),
+                 F.col(f"_{3 - side}.form").alias("opponent")) for side in (1, 2)])))
+    before = features.with_previous(seen, F.struct("own", "opponent")).groupBy("match_id").agg(*[
+        F.first(F.when(F.col("side") == side, F.col("_p")), ignorenulls=True).alias(f"_{side}") for side in (1, 2)])
     base = clean.select("match_id", "season", "kickoff", "league", "team_1", "team_2",
                         "bet_1", "bet_x", "bet_2", F.col("goals_1").alias("goals_team_1"),
                         F.col("goals_2").alias("goals_team_2"))
-    out = base
-    for side, own_prefix, opp_prefix in ((1, "1_", "3_"), (2, "2_", "4_")):
-        p = prev.filter(F.col("side") == side).select(
-            "match_id", F.col("prev_match_id").alias("_pm"), F.col("prev_side").alias("_ps"))
-        own = values.select(F.col("match_id").alias("_pm"), F.col("side").alias("_ps"),
-                            *[F.col(v).alias(own_prefix + v) for v in FORM_VALUES])
-        opp = values.select(F.col("match_id").alias("_pm"), (3 - F.col("side")).alias("_ps"),
-                            *[F.col(v).alias(opp_prefix + v) for v in FORM_VALUES])
-        linked = p.join(own, ["_pm", "_ps"], "left").join(opp, ["_pm", "_ps"], "left").drop("_pm", "_ps")
-        out = out.join(linked, "match_id", "left")
-    return out
+    previous = [F.col(f"_{side}.{whose}.{v}").alias(f"{prefix}_{v}")
+                for side, whose, prefix in ((1, "own", 1), (1, "opponent", 3), (2, "own", 2), (2, "opponent", 4))
+                for v in FORM_VALUES]
+    return base.join(before, "match_id", "left").select(*base.columns, *previous)
 
 
 def model_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
