@@ -47,13 +47,13 @@ def mix(docs: DataFrame, id_col: str = "doc_id", weights: tuple[int, ...] = WEIG
     """(id, size, source_size, target, taken) for each row of `docs`, which has an id, source and text.
 
     size is the text's number of words (0 for null and empty texts), taken how many of them the mix holds, repeats
-    counted. A null source is a source of its own. Repeated rows count each by itself; an empty table gives none."""
+    counted. A null source is a source of its own. Repeated rows and ids count each by itself; an empty table gives none."""
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sizes = checkpointed(docs.select(F.col(id_col).alias("id"), "source", words.alias("size")))
     targets = budgets(sizes, weights, share, repeat)
     if targets.count() <= FEW_SOURCES:
         targets = F.broadcast(targets)
-    placed = positions(sizes.withColumn("place", F.xxhash64("id", F.lit(SEED))), ["source"], ["place", "id"], "size")
+    placed = positions(sizes.withColumn("place", F.xxhash64("id", F.lit(SEED))), ["source"], ["place", "id", "size"], "size")
     size, source_size = F.col("size"), F.greatest("source_size", F.lit(1))
     passes = F.floor(F.col("target") / source_size)
     rest = F.floor("target") - passes * source_size - (F.col("running_size") - size)
@@ -66,19 +66,17 @@ def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     """The mix itself: rows of `docs` (with its columns), each as often as it is taken; the last document of a source
     ends at the word where the budget does. Rows without words are not in the mix. Rows that repeat in every column
     share evenly what is taken of them."""
-    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
-    taken = mix(keyed, "_row", **how).groupBy("_row").agg(
-        F.max("size").alias("_held"), F.floor(F.avg("taken")).alias("_taken")).where("_taken > 0")
-    held, wanted = F.col("_held"), F.col("_taken")
-    copies = keyed.join(taken, "_row").withColumn(
-        "_left", F.explode(F.transform(F.sequence(F.lit(0), F.ceil(wanted / held) - 1),
-                                            lambda i: F.least(held, wanted - i * held))))
+    keyed = docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64("row"))
+    taken = mix(keyed.select("key", "row.source", "row.text"), "key", **how).groupBy("key").agg(
+        F.max("size").alias("held"), F.floor(F.avg("taken")).alias("taken")).where("taken > 0")
+    held, wanted, left, text = F.col("held"), F.col("taken"), F.col("left"), F.col("row.text")
+    copies = keyed.join(taken, "key").withColumn("left", F.explode(F.transform(
+        F.sequence(F.lit(0), F.ceil(wanted / held) - 1), lambda i: F.least(held, wanted - i * held))))
     begun = F.array_join(F.slice(F.regexp_extract_all(
-        "text", F.lit("[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+"), F.lit(0)), 1, F.col("_left").cast("int")), "")
-    text = F.when(F.col("_left") == held, F.col("text")).otherwise(begun)
-    out = copies.withColumn("text", text)
-    return (out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out).select(
-        docs.columns)
+        text, F.lit("[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+"), F.lit(0)), 1, left.cast("int")), "")
+    mixed = copies.withColumn("text", F.when(left == held, text).otherwise(begun))
+    renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return mixed.select([renewed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:

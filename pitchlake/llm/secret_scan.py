@@ -17,7 +17,11 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.session import checkpointed
+
 MOST_SPELLINGS = 64
+# Up to this many candidates (about 100 bytes each) are sent to every task, so that texts stay where they are.
+FEW_CANDIDATES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -97,14 +101,14 @@ def postings(rows: DataFrame, trigrams: list[str], key: str, text: str = "text")
 
 
 def candidates(index: DataFrame, rules: tuple[Rule, ...], key: str) -> DataFrame:
-    """(key, _kinds): rows whose trigrams satisfy the query of at least one rule, with those rules' kinds."""
+    """(key, kinds): rows whose trigrams satisfy the query of at least one rule, with those rules' kinds."""
     terms = [F.struct(F.lit(t).alias("trigram"), F.lit(f"{rule.kind} {i}").alias("choice"),
                       F.lit(rule.kind).alias("kind"), F.lit(len(every)).alias("needed"))
              for rule in rules for i, every in enumerate(trigram_query(rule.pattern)) for t in sorted(every)]
     wanted = index.sparkSession.range(1).select(F.inline(F.array(*terms)))
     met = index.join(F.broadcast(wanted), "trigram").groupBy(key, "choice", "kind", "needed").agg(
         F.size(F.collect_set("trigram")).alias("found")).where("found = needed")
-    return met.groupBy(key).agg(F.collect_set("kind").alias("_kinds"))
+    return met.groupBy(key).agg(F.collect_set("kind").alias("kinds"))
 
 
 def spans(rule: Rule, number: int, text: str = "text") -> Column:
@@ -131,16 +135,20 @@ def spans(rule: Rule, number: int, text: str = "text") -> Column:
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, into: str = "secrets") -> DataFrame:
     """Add `into`: all spans of secrets in the whole text, by start and then in the order of `rules`.
 
-    Null and empty texts have none. Repeated rows are searched like any other; other columns are kept."""
+    Null and empty texts have none. Repeated rows are searched like any other; other columns are kept,
+    whatever their names, except that `into` is replaced."""
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     trigrams = sorted({t for query in queries.values() for every in query for t in every})
-    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
-    found = candidates(postings(keyed, trigrams, "_row"), rules, "_row")
-    searched = keyed.join(found, "_row", "left")
+    keyed = docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64("row"))
+    found = checkpointed(candidates(postings(keyed, trigrams, "key", "row.text"), rules, "key"))
+    if found.count() <= FEW_CANDIDATES:
+        found = F.broadcast(found)
     none = F.array().cast("array<struct<start:int,number:int,kind:string,end:int>>")
-    each = [F.when(F.array_contains("_kinds", rule.kind), spans(rule, i)).otherwise(none)
-            if queries[rule.kind] else spans(rule, i) for i, rule in enumerate(rules)]
-    return searched.select(*[c for c in docs.columns if c != into], F.array_sort(reduce(lambda a, b: F.concat(a, b), each)).alias(into))
+    each = [F.when(F.array_contains("kinds", rule.kind), spans(rule, i, "row.text")).otherwise(none)
+            if queries[rule.kind] else spans(rule, i, "row.text") for i, rule in enumerate(rules)]
+    return keyed.join(found, "key", "left").select(
+        *[F.col("row")[c].alias(c) for c in docs.columns if c != into],
+        F.array_sort(reduce(lambda a, b: F.concat(a, b), each)).alias(into))
 
 
 def redacted(text: str, secrets: str = "secrets", mark: str = "[secret]") -> Column:
