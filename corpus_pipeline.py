@@ -23,15 +23,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group; of repeated rows one stays, and texts without words are copies."""
-    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
-    groups = simhash.near_duplicates(keyed, id_col="_row")
-    kept = groups.where("_row = component_id").select("_row").distinct()
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).select(docs.columns)
+    keyed = docs.select("doc_id", F.struct("*").alias("row")).withColumn("key", F.xxhash64("row"))
+    groups = simhash.near_duplicates(keyed.select("key", "row.text"), id_col="key")
+    kept = groups.where("key = component_id").select("key").distinct()
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key", "doc_id"]).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with a mark in place of every secret."""
-    found = secret_scan.find_secrets(docs, into="_secrets").withColumn("text", secret_scan.redacted("text", "_secrets"))
+    secrets = "_".join(["secrets", *docs.columns])  # longer than every column's name, so none has it
+    found = secret_scan.find_secrets(docs, into=secrets).withColumn("text", secret_scan.redacted("text", secrets))
     return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
