@@ -114,8 +114,8 @@ def _matches_sql(source: str = "match_rows") -> str:
 # Reference SQL (DuckDB) for the one-row-per-match base that other checks build on.
 MATCHES_SQL = _matches_sql()
 
-# Reference SQL (DuckDB) for the validated match table.
-LOAD_MATCHES_SQL = f"""
+# Reference SQL (DuckDB): common tables up to `best`, the stored row kept for each usable match.
+KEPT_ROWS_SQL = f"""
 WITH parsed AS (
   SELECT * REPLACE (trim(match_id) AS match_id),
          coalesce(
@@ -127,7 +127,10 @@ WITH parsed AS (
 accepted AS (
   SELECT * EXCLUDE (_kickoff) FROM parsed
   WHERE _kickoff IS NOT NULL AND trim(coalesce(team_1, '')) <> '' AND trim(coalesce(team_2, '')) <> ''),
-best AS ({_matches_sql("accepted")})
+best AS ({_matches_sql("accepted")})"""
+
+# Reference SQL (DuckDB) for the validated match table.
+LOAD_MATCHES_SQL = f"""{KEPT_ROWS_SQL}
 SELECT match_id, season,
        coalesce(try_strptime(date, '%d.%m.%Y %H:%M'), try_strptime(date, '%Y-%m-%d %H:%M:%S')) AS kickoff,
        league, turn, team_1, team_2, goals_1, goals_2, winner
