@@ -47,7 +47,9 @@ def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """The rows appended to `path`; none before the first batch."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

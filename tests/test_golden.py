@@ -21,6 +21,18 @@ def match_frame(spark, rows):
     return spark.createDataFrame(full, MATCH_ROWS_SCHEMA)
 
 
+def test_model_columns_are_chosen_and_renamed(spark):
+    df = match_frame(spark, [dict(match_id="m1", goals_1=2, fouls_2=7.0, team_1_formation="4-4-2", bet_1=1.5, free_kicks_1=9.0)])
+    chosen = cleaning.select_model_columns(df.withColumn("label", F.lit("team_1")))
+    stats = ["goals", "possession", "goal_chances", "shots_on_target", "shots_off_target", "offsides", "goalkeeper_saves",
+             "fouls", "red_cards", "attacks", "dangerous_attacks", "formation"]
+    assert set(chosen.columns) == {
+        "match_id", "season", "date", "league", "turn", "team_1", "team_2", "winner", "bet_1", "bet_x", "bet_2", "bet_1x",
+        "bet_12", "bet_x2", *[f"{stat}_team_{side}" for stat in stats for side in (1, 2)]}
+    row = chosen.first()
+    assert (row.goals_team_1, row.fouls_team_2, row.formation_team_1, row.bet_1) == (2, 7.0, "4-4-2", 1.5)
+
+
 def test_lineup_slots(spark):
     df = match_frame(spark, [
         dict(match_id="m1", team_1_formation="4 - 4 - 2", team_2_formation="4-4-2", team_1_line_0="6.5",

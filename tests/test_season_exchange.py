@@ -19,12 +19,14 @@ def test_season_files_are_combined_by_name(spark):
     files = spark.createDataFrame([
         ("a_2020_2021_x.csv", ',id,league,match_id,goals_1,bet_handicap-_1\r\n0,0,"Say ""Hi"", Cup",m1,2.0,1.5\r\n1,1,,m2,x,-1\r\n'),
         ("b.csv", 'match_id,bet_above_2.5,bet_handicap-0_1\n" m3 ",1.9,""'), ("c_2021_2022.csv", "match_id\n"),
+        ("d.csv", "match_id,goals_1,bet_above_2_5\nm4,2f,1e0\nm5, 3 ,2d\n"),
     ], "file_name string, content string")
     got = exchange.union_season_files(files).select(
         "season", "match_id", "league", "goals_1", "bet_above_2_5", "bet_handicap_0_1").collect()
     assert sorted(map(tuple, got), key=lambda r: r[1].strip()) == [
         ("2020_2021", "m1", 'Say "Hi", Cup', 2, None, 1.5), ("2020_2021", "m2", None, None, None, -1.0),
-        (None, " m3 ", None, None, 1.9, None)]
+        (None, " m3 ", None, None, 1.9, None),
+        (None, "m4", None, None, 1.0, None), (None, "m5", None, 3, None, None)]
 
 
 def test_exported_tables_read_back_and_other_seasons_stay(spark, tmp_path):

@@ -1,7 +1,10 @@
 """Streams restarted from their checkpoint after more input arrived end with
 exactly the batch result: nothing lost, nothing counted twice."""
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pitchlake.operators import extract, scrape
 from pitchlake.sources import tables
@@ -21,6 +24,15 @@ def _stream_from(spark, name, folder):
     return spark.readStream.schema(tables.SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)
 
 
+def test_only_a_missing_folder_reads_as_no_rows(spark, tmp_path):
+    one, path = StructType([StructField("id", LongType())]), str(tmp_path / "changes")
+    assert streams.stored_rows(spark, path, one).count() == 0
+    spark.range(2).write.parquet(path)
+    assert streams.stored_rows(spark, path, one).count() == 2
+    with pytest.raises(AnalysisException):  # a column twice
+        streams.stored_rows(spark, path, StructType(one.fields * 2))
+
+
 def test_latest_pages_survive_a_restart(spark, tmp_path):
     pages = tables.match_pages(spark, data_dir("sf0.01")).select(
         "fetch_id", "match_id", "tab", "url", "fetched_at", F.lit("").alias("html"))
