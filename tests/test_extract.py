@@ -4,6 +4,7 @@ library's html.parser) over every fetched page of a test scale."""
 from html.parser import HTMLParser
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchlake.operators import extract
 from pitchlake.sources import tables
@@ -265,3 +266,12 @@ def test_review_queue(spark, pages):
     got = {r.match_id: (r.url, r.competition) for r in scrape.review_queue(
         scrape.parse_error_log(tables.scrape_log(spark, data_dir(scale))), df).collect()}
     assert got == want
+
+
+def test_each_page_is_searched_once_per_element(spark):
+    """Naming a page's rows inside a lambda would search the page again for each of them."""
+    page = F.col("html")
+    for found, element in ((extract.line_odds(page), "ui-table__row"), (extract.stat_values(page), "wcl-row_OFViZ"),
+                           (extract.formation_pair(page), "wcl-overline_rOFfd"), (extract.line_ratings(page), "lf__formation("),
+                           (extract.double_chance_prices(page), "ui-table__row"), (extract.one_x_two_cells(page), "ui-table__row")):
+        assert str(found).count(element) == 1
