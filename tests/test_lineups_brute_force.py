@@ -3,6 +3,7 @@ stored row of the odd-rows copy and a regular scale."""
 
 import pytest
 
+from pitchlake.functions import lineups
 from pitchlake.operators import cleaning
 from pitchlake.operators.matches import matches
 from tests.conftest import data_dir
@@ -155,3 +156,8 @@ def test_scoreline_and_season_median_fills(spark):
                                             if (info[mid].season, side, i) in values else None)
             got = by_median[(mid, side)][i]
             assert (got is None and want is None) or abs(got - want) < 1e-9
+
+
+def test_each_rating_line_is_parsed_once():
+    """Naming a parsed line in several branches of a CASE would parse it in each of them."""
+    assert lineups.eleven_slots_sql(lineups.raw_ratings_sql("team_1")).count("split(raw, '-')") == 1
