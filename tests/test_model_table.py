@@ -1,6 +1,7 @@
 """The pre-match model table takes each team's values from its previous match
 (strictly earlier, any season or league) and the opponent's from that match."""
 
+from pitchlake.operators import impute
 from pitchlake.operators.matches import accepted_matches
 from pitchlake.plans import season_tables
 from pitchlake.session import checkpointed
@@ -34,3 +35,16 @@ def test_prefixes_come_from_the_previous_match(spark):
                 assert row[opp + value] == getattr(form[(prev.match_id, 3 - prev.side)], value)
         checked += prev is not None
     assert checked > 0
+
+
+def test_rating_fills_read_parsed_lineups(spark, monkeypatch):
+    """Each fill reads its rows twice, so lineups left to parse would be parsed again for every reader."""
+    plans, fill = [], impute.fill_ratings_by_result
+
+    def seen(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return fill(rows)
+
+    monkeypatch.setattr(impute, "fill_ratings_by_result", seen)
+    season_tables.clean_match_table(accepted_matches(tables.match_rows(spark, data_dir("sf0.001"))))
+    assert len(plans) == 1 and "team_1_line_0" not in plans[0]
