@@ -275,3 +275,8 @@ def test_each_page_is_searched_once_per_element(spark):
                            (extract.formation_pair(page), "wcl-overline_rOFfd"), (extract.line_ratings(page), "lf__formation("),
                            (extract.double_chance_prices(page), "ui-table__row"), (extract.one_x_two_cells(page), "ui-table__row")):
         assert str(found).count(element) == 1
+
+
+def test_header_search_reads_the_page_once_per_part(spark):
+    """Five parts: kick-off, competition, both teams and the score. What derives from a part reads that part alone."""
+    assert str(extract.header_fields(F.col("whole_page"))).count("whole_page") == 5
