@@ -88,3 +88,14 @@ def test_seasons_are_predicted_from_earlier_ones_only(spark, tmp_path):
     predicted = season_forward.season_forward_goals(table, str(tmp_path))
     errors = {r.season: r.error_1 for r in season_forward.errors_by_season(table, predicted).collect()}
     assert predicted.count() == 160 and errors["2021_2022"] < 0.5 and errors["2022_2023"] > 2.5
+
+
+def test_forecast_does_not_depend_on_how_the_table_is_dealt_out(spark, tmp_path):
+    # Made-up matches whose goals follow the price loosely.
+    draw = random.Random(2)
+    rows = [(str(i), ("2020_2021", "2021_2022")[i // 150], "L", price := draw.uniform(1, 6), float(draw.randint(0, 6) > price), float(draw.randint(0, 3)))
+            for i in range(300)]
+    table = spark.createDataFrame(rows, "match_id string, season string, league string, bet_1 double, goals_1 double, goals_2 double")
+    first, second = (sorted(map(tuple, season_forward.season_forward_goals(
+        table.repartition(parts, "match_id"), str(tmp_path / str(parts))).collect())) for parts in (1, 5))
+    assert first == second and len({r[2] for r in first}) > 5
