@@ -1,6 +1,7 @@
 """Season files in and out, re-fetch lists, the refreshed table, bookmakers and season-by-season models."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -63,6 +64,14 @@ def test_refresh_fills_gaps_once(spark):
     assert {r.status for r in again.select("status").distinct().collect()} == {"kept"}
 
 
+def test_assembled_cells_are_looked_up_together(spark):
+    folder = data_dir("sf0.001")
+    rows = assemble_matches(tables.match_pages(spark, folder), tables.listing_pages(spark, folder))[0]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # No column searches the entries by its own name.
+    assert "map_from_entries" in plan and not re.search(r"#\d+\[[a-z]\w*\]", plan)
+
+
 def test_bookmakers_share_the_best_price(spark):
     def offer(title, *prices):
         cells = "".join(f'<a class="oddsCell__odd">{p}</a>' for p in prices)
